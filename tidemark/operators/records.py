@@ -34,8 +34,8 @@ def read_records(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     instead of the raw bytes when the caller does not need them.
     """
     cols = columns or READ_COLUMNS
-    envelope = [c for c in ENVELOPE_COLUMNS if c in cols]
-    return with_payload(log.select(*envelope, "value")).select(*cols).distinct()
+    envelope = [c for c in ENVELOPE_COLUMNS if c in cols or c == "value"]
+    return with_payload(log.select(*envelope)).select(*cols).distinct()
 
 
 def valid_records(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
