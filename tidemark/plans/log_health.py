@@ -10,10 +10,16 @@ from tidemark.functions.payload import with_payload
 from tidemark.functions.timebuckets import HOUR_MS, MINUTE_MS, bucket_start_ms
 from tidemark.operators.records import read_records, valid_records, with_copies
 from tidemark.operators.sequences import DEFAULT_BLOCK, with_previous, with_running_max_before
+from tidemark.plans.verdict_sql import bucket_sql, with_verdicts
 from tidemark.sources.tables import read_log
 
 KEY = ["topic", "partition", "offset"]
-VALID = F.col("reason").isNull()
+
+
+def is_valid():
+    """True for rows whose payload verdict is valid."""
+    return F.col("reason").isNull()
+
 # The "no timestamp" marker: one millisecond before the epoch.
 NO_TIMESTAMP_MICROS = -1000
 
@@ -102,7 +108,7 @@ def partition_window_counts(spark: SparkSession, tables: str, window_ms: int = M
     records = read_records(read_log(spark, tables), KEY + ["timestamp", "reason"])
     counts = (records.groupBy("topic", "partition",
                               bucket_start_ms(F.col("timestamp"), window_ms).alias("window_start_ms"))
-              .agg(F.count(F.lit(1)).alias("record_count"), F.count_if(VALID).alias("message_count")))
+              .agg(F.count(F.lit(1)).alias("record_count"), F.count_if(is_valid()).alias("message_count")))
     topic_total = F.sum("record_count").over(Window.partitionBy("topic", "window_start_ms"))
     return counts.withColumn("share", F.col("record_count") / topic_total)
 
@@ -134,3 +140,60 @@ def repeated_message_numbers(spark: SparkSession, tables: str) -> DataFrame:
             .agg(F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("distinct_uids"),
                  F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
             .where(F.col("occurrences") >= 2))
+
+
+# Reference statements in DuckDB SQL over the log table, for tests.
+DEDUPE_REDELIVERED_SQL = """
+SELECT "key", value, topic, "partition", "offset", "timestamp", count(*) AS copies
+FROM log_records GROUP BY ALL"""
+LATE_RECORDS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM log_records),
+a AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ahead_ts FROM d)
+SELECT topic, "partition", "offset", "timestamp", ahead_ts,
+       CAST(floor((epoch_us(ahead_ts) - epoch_us("timestamp")) / 1000) AS BIGINT) AS lateness_ms
+FROM a WHERE epoch_us(ahead_ts) - epoch_us("timestamp") >= 1000000"""
+DELIVERY_AUDIT_SQL = with_verdicts("""
+, r AS (SELECT topic, "partition", count(*) AS n FROM log_records GROUP BY ALL)
+SELECT v.topic, v."partition", r.n AS rows, count(*) AS records, r.n - count(*) AS copies,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS invalid
+FROM verdicts v JOIN r USING (topic, "partition") GROUP BY v.topic, v."partition", r.n""")
+TIMESTAMP_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM log_records)
+SELECT topic, "partition", count(*) AS records, count(*) FILTER (WHERE epoch_us("timestamp") = -1000) AS no_timestamp,
+       min("timestamp") FILTER (WHERE epoch_us("timestamp") <> -1000) AS min_ts,
+       max("timestamp") FILTER (WHERE epoch_us("timestamp") <> -1000) AS max_ts
+FROM d GROUP BY ALL"""
+UTF8_AUDIT_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", value, TRY(decode(value)) AS t FROM log_records)
+SELECT topic, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE value IS NOT NULL AND t IS NULL) AS invalid_utf8,
+       count(*) FILTER (WHERE t IS NOT NULL AND octet_length(value) > length(t)) AS non_ascii,
+       count(*) FILTER (WHERE t IS NOT NULL AND octet_length(value) = length(t)) AS ascii
+FROM d GROUP BY topic"""
+PAYLOAD_SIZE_PROFILE_SQL = f"""
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM log_records WHERE value IS NOT NULL)
+SELECT topic, {bucket_sql(3_600_000)} AS hour_start_ms, count(*) AS records,
+       CAST(min(octet_length(value)) AS BIGINT) AS min_bytes, CAST(max(octet_length(value)) AS BIGINT) AS max_bytes,
+       avg(octet_length(value)) AS avg_bytes, count(*) FILTER (WHERE octet_length(value) > 1000) AS over_1k
+FROM d GROUP BY ALL"""
+INVALID_REASON_COUNTS_SQL = with_verdicts(f"""
+, h AS (SELECT {bucket_sql(3_600_000)} AS hour_start_ms, reason FROM verdicts)
+SELECT hour_start_ms, reason, count(*) AS records, count(*) / any_value(t.n) AS share
+FROM h JOIN (SELECT hour_start_ms, count(*) AS n FROM h GROUP BY 1) t USING (hour_start_ms)
+WHERE reason IS NOT NULL GROUP BY hour_start_ms, reason""")
+PARTITION_WINDOW_COUNTS_SQL = with_verdicts(f"""
+, c AS (SELECT topic, "partition", {bucket_sql(60_000)} AS window_start_ms, count(*) AS record_count,
+               count(*) FILTER (WHERE reason IS NULL) AS message_count FROM verdicts GROUP BY ALL)
+SELECT *, record_count / sum(record_count) OVER (PARTITION BY topic, window_start_ms) AS share FROM c""")
+WINDOW_GAPS_SQL = f"""
+WITH w AS (SELECT DISTINCT {bucket_sql(10_000)} AS s FROM log_records),
+n AS (SELECT s, lead(s) OVER (ORDER BY s) AS nxt FROM w)
+SELECT s + 10000 AS gap_start_ms, nxt AS gap_end_ms, CAST((nxt - s) / 10000 - 1 AS BIGINT) AS empty_windows
+FROM n WHERE nxt IS NOT NULL AND (nxt - s) / 10000 - 1 >= 6"""
+REPEATED_MESSAGE_NUMBERS_SQL = with_verdicts("""
+SELECT topic, message, count(*) AS occurrences, count(DISTINCT uid) AS distinct_uids,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM verdicts WHERE reason IS NULL AND message IS NOT NULL GROUP BY ALL HAVING count(*) >= 2""")

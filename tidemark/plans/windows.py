@@ -10,22 +10,28 @@ from tidemark.functions.report_text import render_report
 from tidemark.functions.timebuckets import HOUR_MS, bucket_start_ms, epoch_ms
 from tidemark.operators.records import READ_COLUMNS, read_records, valid_records
 from tidemark.operators.windows import FIRST_ORDER, first_of, window_report as report_of
+from tidemark.plans.verdict_sql import bucket_sql, ms_sql, report_sql, with_verdicts
 from tidemark.sources.tables import read_log
 
-VALID = F.col("reason").isNull()
+
+
+def is_valid():
+    """True for rows whose payload verdict is valid."""
+    return F.col("reason").isNull()
+
 
 
 def window_report(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS) -> DataFrame:
     """Per window with a valid record: count, and the first message's text, JSON, score and age."""
     records = read_records(read_log(spark, tables), READ_COLUMNS)
-    return report_of(records, window_ms, valid=VALID)
+    return report_of(records, window_ms, valid=is_valid())
 
 
 def window_count(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS) -> DataFrame:
     """Per window with a record: distinct records and valid messages."""
     records = read_records(read_log(spark, tables), ["topic", "partition", "offset", "timestamp", "reason"])
     return (records.groupBy(bucket_start_ms(F.col("timestamp"), window_ms).alias("window_start_ms"))
-            .agg(F.count(F.lit(1)).alias("record_count"), F.count_if(VALID).alias("message_count")))
+            .agg(F.count(F.lit(1)).alias("record_count"), F.count_if(is_valid()).alias("message_count")))
 
 
 def window_first(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS) -> DataFrame:
@@ -100,3 +106,42 @@ def hourly_rollup(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS)
                  F.sum("message_count").cast("bigint").alias("message_count"),
                  F.max("message_count").alias("busiest_count"),
                  F.min_by("first_raw", "window_start_ms").alias("first_raw")))
+
+
+# Reference statements in DuckDB SQL over the log table, for tests.
+WINDOW_REPORT_SQL = with_verdicts(report_sql())
+WINDOW_COUNT_SQL = with_verdicts(f"""
+SELECT {bucket_sql(10_000)} AS window_start_ms, count(*) AS record_count,
+       count(*) FILTER (WHERE reason IS NULL) AS message_count
+FROM verdicts GROUP BY 1""")
+WINDOW_FIRST_SQL = with_verdicts(f"""
+, v AS (SELECT *, {bucket_sql(10_000)} AS window_start_ms FROM verdicts WHERE reason IS NULL)
+SELECT window_start_ms, topic, "partition", "offset", "timestamp", raw AS first_raw FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start_ms ORDER BY "timestamp", topic, "partition", "offset") AS rn
+  FROM v) WHERE rn = 1""")
+WINDOW_SLIDING_SQL = with_verdicts(f"""
+, v AS (SELECT *, {bucket_sql(1_800_000)} AS pane FROM verdicts WHERE reason IS NULL)
+, w AS (SELECT *, pane AS window_start_ms FROM v UNION ALL SELECT *, pane - 1800000 AS window_start_ms FROM v)
+SELECT window_start_ms, window_start_ms + 3600000 AS window_end_ms, CAST(cnt AS BIGINT) AS message_count,
+       raw AS first_raw FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start_ms ORDER BY "timestamp", topic, "partition", "offset") AS rn,
+         count(*) OVER (PARTITION BY window_start_ms) AS cnt FROM w) WHERE rn = 1""")
+WINDOW_LATENCY_SQL = with_verdicts(f"""
+, v AS (SELECT *, {ms_sql()} AS ms, {bucket_sql(10_000)} AS window_start_ms FROM verdicts WHERE reason IS NULL)
+SELECT window_start_ms, CAST(10000 AS BIGINT) AS expected_ms,
+       window_start_ms + 10000 - min(ms) AS first_age_ms, window_start_ms + 10000 - max(ms) AS last_age_ms
+FROM v GROUP BY window_start_ms""")
+REPORT_TEXT_SQL = with_verdicts(report_sql().replace("SELECT window_start_ms, CAST", ", rep AS (SELECT window_start_ms, CAST", 1)
+                                + """)
+SELECT window_start_ms, '""" + "*" * 75 + """' || chr(10) || 'Processing time: ' || first_age_ms || chr(10)
+       || 'Expected time: ' || expected_ms || chr(10) || 'Processed messages: ' || message_count || chr(10)
+       || 'Message example: ' || first_raw || chr(10) || 'Recovered json: ' || first_json AS text
+FROM rep""")
+WINDOW_REPORT_BY_UID_SQL = with_verdicts(report_sql(keys=["uid"]))
+WINDOW_REPORT_BY_PARTITION_SQL = with_verdicts(report_sql(keys=["topic", '"partition"'], order='"timestamp", "offset"'))
+HOURLY_ROLLUP_SQL = with_verdicts(report_sql().replace("SELECT window_start_ms, CAST", ", rep AS (SELECT window_start_ms, CAST", 1)
+                                  + """)
+SELECT window_start_ms - ((window_start_ms % 3600000) + 3600000) % 3600000 AS hour_start_ms, count(*) AS windows,
+       CAST(sum(message_count) AS BIGINT) AS message_count, max(message_count) AS busiest_count,
+       arg_min(first_raw, window_start_ms) AS first_raw
+FROM rep GROUP BY 1""")

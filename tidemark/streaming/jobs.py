@@ -18,11 +18,17 @@ from tidemark.plans.ingest import summarise_ingest
 from tidemark.plans.messages import enrich
 from tidemark.schemas import ENVELOPE_COLUMNS, RECORD_KEY, REPORT_COLUMNS
 from tidemark.sinks.keyed_table import KeyedTable, write_batch
+from tidemark.sinks.report_table import ReportTable
 from tidemark.sources.log_stream import stream_folder, stream_log, stream_table
 from tidemark.sources.tables import read_log
 from tidemark.streaming.runner import paths, run_available
 
-VALID = F.col("reason").isNull()
+
+
+def is_valid():
+    """True for rows whose payload verdict is valid."""
+    return F.col("reason").isNull()
+
 
 
 def distinct_stream(stream: DataFrame) -> DataFrame:
@@ -53,7 +59,7 @@ def stream_report(stream: DataFrame, table_path: str, checkpoint: str, window_ms
     if keys:
         records, valid = keep_valid(records), None
     else:
-        valid = VALID
+        valid = is_valid()
     summary = window_summary(records, window_ms, keys, valid=valid)
     table = KeyedTable(table_path, ["window_start_ms", *keys])
     run_available(report_columns(summary, window_ms, keys).writeStream.outputMode("update")
@@ -90,7 +96,7 @@ def stream_window_report_append(spark: SparkSession, tables: str, window_ms: int
                .dropDuplicates([*RECORD_KEY, "timestamp"]))
     first = F.struct(F.col("raw"), F.col("message"), F.col("uid"), F.unix_millis("timestamp").alias("ms"))
     summary = (records.groupBy(F.window("timestamp", f"{window_ms} milliseconds").alias("w"))
-               .agg(F.count_if(VALID).alias("message_count"), first_of(first, FIRST_ORDER, VALID).alias("first"))
+               .agg(F.count_if(is_valid()).alias("message_count"), first_of(first, FIRST_ORDER, is_valid()).alias("first"))
                .where(F.col("message_count") > 0)
                .withColumn("window_start_ms", F.unix_millis(F.col("w.start"))))
     run_available(report_columns(summary, window_ms).writeStream.outputMode("append").format("parquet")
@@ -165,7 +171,7 @@ def stream_window_counts(stream: DataFrame, callback, checkpoint: str, window_ms
     """Hand each micro-batch's changed windows (start, valid-message count) and batch id to ``callback``."""
     counts = (distinct_stream(stream)
               .groupBy(bucket_start_ms(F.col("timestamp"), window_ms).alias("window_start_ms"))
-              .agg(F.count_if(VALID).alias("message_count"))
+              .agg(F.count_if(is_valid()).alias("message_count"))
               .where(F.col("message_count") > 0))
     return run_available(counts.writeStream.outputMode("update").foreachBatch(callback), checkpoint)
 
@@ -227,3 +233,28 @@ def live_monitor_report(spark: SparkSession, tables: str, trigger_ms: int = TRIG
     finally:
         query.stop()
     return spark.read.parquet(out)
+
+
+def backlog_window_report(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS,
+                          work: str | None = None) -> DataFrame:
+    """Replay the log from its oldest record into a window report table and a quarantine table.
+
+    Each micro-batch quarantines its invalid records with their reason and
+    merges the window summary of its valid ones into the report table under its
+    batch id. A batch retried after a failure replaces its own writes; a restart
+    on the same ``work`` folder continues from the checkpoint.
+    """
+    work = work or job_dir(spark, "backlog_window_report")
+    checkpoint = os.path.join(work, "checkpoint")
+    quarantine_path = os.path.join(work, "quarantine")
+    report = ReportTable(os.path.join(work, "report"), window_ms)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch(batch.where(F.col("reason").isNotNull()).select(*ENVELOPE_COLUMNS, "reason"),
+                    quarantine_path, batch_id)
+        report.merge_run(keep_valid(batch.select(*READ_COLUMNS)).drop("reason"), f"batch-{batch_id:012d}")
+        batch.unpersist()
+
+    run_available(distinct_stream(stream_log(spark, tables)).writeStream.foreachBatch(publish), checkpoint)
+    return report.read(spark)
