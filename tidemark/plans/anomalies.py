@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timebuckets import MINUTE_MS, bucket_start_ms
 from tidemark.operators.records import read_records, valid_records
 from tidemark.operators.sequences import DEFAULT_BLOCK, offset_block, with_previous
+from tidemark.plans.verdict_sql import bucket_sql, with_verdicts
 from tidemark.sources.tables import read_log
 
 KEY = ["topic", "partition", "offset"]
@@ -83,3 +84,14 @@ def producer_run_segments(spark: SparkSession, tables: str, bucket_ms: int = MIN
             .agg(F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
                  F.count(F.lit(1)).alias("records"), F.approx_count_distinct("uid", 0.01).alias("distinct_uids"),
                  F.max("message").alias("max_message")))
+
+
+# Reference statements in DuckDB SQL over the log table, for tests.
+RATE_ANOMALY_MINUTES_SQL = with_verdicts(f"""
+, c AS (SELECT {bucket_sql(60_000)} AS m, count(*) AS n FROM verdicts WHERE reason IS NULL GROUP BY 1),
+b AS (SELECT c.m, c.n, CAST(coalesce(sum(p.n), 0) AS DOUBLE) AS s1, CAST(coalesce(sum(p.n * p.n), 0) AS DOUBLE) AS s2
+      FROM c LEFT JOIN c p ON p.m >= c.m - 3600000 AND p.m < c.m GROUP BY c.m, c.n),
+z AS (SELECT m AS window_start_ms, n AS messages, s1 / 60 AS baseline_mean, sqrt(60 * s2 - s1 * s1) / 60 AS baseline_std
+      FROM b WHERE 60 * s2 - s1 * s1 > 0)
+SELECT *, (messages - baseline_mean) / baseline_std AS z FROM z
+WHERE abs((messages - baseline_mean) / baseline_std) > 3""")

@@ -14,6 +14,7 @@ from tidemark.operators.records import distinct_records, read_records
 from tidemark.operators.windows import window_report
 from tidemark.plans.messages import enrich
 from tidemark.functions.payload import keep_valid
+from tidemark.plans.verdict_sql import PAYLOAD_VERDICTS_SQL, report_sql, with_verdicts
 from tidemark.schemas import ENVELOPE_COLUMNS
 from tidemark.sinks.keyed_table import KeyedTable, next_batch_id, read_parquet_if_present
 from tidemark.sinks.log_folder import read_hourly_archive, read_log_folder, write_hourly_archive, write_log
@@ -161,3 +162,37 @@ def resume_window_report(spark: SparkSession, tables: str, group: str = DEFAULT_
     window_report(records, window_ms, valid=F.col("reason").isNull()).write.mode("overwrite").parquet(report_path)
     positions.commit(ends, spark)
     return spark.read.parquet(report_path)
+
+
+# Reference statements in DuckDB SQL over the tables, for tests.
+_ENVELOPE_SQL = 'key, value, topic, "partition", "offset", "timestamp"'
+SOURCE_REPLAY_SQL = f"SELECT DISTINCT {_ENVELOPE_SQL} FROM log_records"
+SOURCE_TAIL_SQL = f"""
+WITH s AS (SELECT topic, "partition", min("offset") AS lo FROM log_records
+           WHERE "timestamp" >= TIMESTAMPTZ '2026-05-07 00:00:00+00' GROUP BY ALL)
+SELECT DISTINCT {", ".join("l." + c for c in _ENVELOPE_SQL.split(", "))}
+FROM log_records l JOIN s USING (topic, "partition") WHERE l."offset" >= s.lo"""
+_GROUP_POSITIONS_SQL = """
+WITH c AS (SELECT DISTINCT topic, "partition", committed_offset, committed_at FROM offset_commits
+           WHERE group_id = 'bench-flow' AND committed_offset <> -1),
+pos AS (SELECT topic, "partition", committed_offset AS lo FROM (
+          SELECT *, row_number() OVER (PARTITION BY topic, "partition"
+                                       ORDER BY committed_at DESC, committed_offset DESC) AS rn FROM c) WHERE rn = 1)
+"""
+SOURCE_RESUME_SQL = _GROUP_POSITIONS_SQL + f"""
+SELECT DISTINCT {", ".join("l." + c for c in _ENVELOPE_SQL.split(", "))}
+FROM log_records l LEFT JOIN pos USING (topic, "partition") WHERE pos.lo IS NULL OR l."offset" >= pos.lo"""
+SOURCE_RATE_LIMITED_SQL = """
+SELECT topic, "partition", "offset",
+       CAST(floor((row_number() OVER (ORDER BY topic, "partition", "offset") - 1) / 10000) AS BIGINT) AS batch_id
+FROM (SELECT DISTINCT topic, "partition", "offset" FROM log_records)"""
+SINK_LOG_ROUNDTRIP_SQL = SOURCE_REPLAY_SQL
+ARCHIVE_LOG_BY_HOUR_SQL = f"""
+SELECT DISTINCT {_ENVELOPE_SQL},
+       make_timestamp(CAST(floor(epoch_us("timestamp") / 3600000000) AS BIGINT) * 3600000000) AS hour_start
+FROM log_records"""
+QUARANTINE_INGEST_SQL = with_verdicts("SELECT topic, reason, count(*) AS records FROM verdicts GROUP BY ALL")
+REPORT_UPSERT_SQL = with_verdicts(report_sql())
+RESUME_WINDOW_REPORT_SQL = ("WITH " + PAYLOAD_VERDICTS_SQL + ", " + _GROUP_POSITIONS_SQL.strip()[len("WITH "):] + """
+, unread AS (SELECT v.* FROM verdicts v LEFT JOIN pos USING (topic, "partition")
+             WHERE pos.lo IS NULL OR v."offset" >= pos.lo)""" + report_sql(source="unread"))

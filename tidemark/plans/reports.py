@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.payload import canonical_json, with_payload
 from tidemark.functions.report_text import (EXAMPLE, EXPECTED, PROCESSED, PROCESSING, RECOVERED,
                                             labelled_integer, labelled_value, report_lines)
+from tidemark.plans.verdict_sql import canonical_sql, verdicts_cte
 from tidemark.sources.tables import read_reports, read_sessions
 
 
@@ -93,3 +94,55 @@ def approx_processing_quantiles(spark: SparkSession, tables: str, accuracy: int
     return (reports.groupBy("session_id").agg(F.count(F.lit(1)).alias("reports"), q.alias("q"))
             .select("session_id", "reports", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p95_ms"),
                     F.col("q")[2].alias("p99_ms")))
+
+
+# Reference statements in DuckDB SQL over the tables, for tests.
+def _value_sql(label: str) -> str:
+    hit = f"list_filter(lines, lambda l: starts_with(l, '{label}'))[1]"
+    return f"substr({hit}, {len(label) + 1})"
+
+
+def _integer_sql(label: str) -> str:
+    v = _value_sql(label)
+    return f"CASE WHEN regexp_full_match({v}, '-?[0-9]+') THEN TRY_CAST({v} AS BIGINT) END"
+
+
+_PARSED_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM window_reports),
+l AS (SELECT *, list_transform(string_split(replace(text, chr(13) || chr(10), chr(10)), chr(10)),
+                               lambda x: rtrim(x, ' ' || chr(9))) AS lines FROM d),
+p AS (SELECT session_id, host, printed_at,
+             {_integer_sql(PROCESSING)} AS processing_ms, {_integer_sql(EXPECTED)} AS expected_ms,
+             {_integer_sql(PROCESSED)} AS message_count, {_value_sql(EXAMPLE)} AS example_raw,
+             {_value_sql(RECOVERED)} AS recovered_json FROM l),
+blocks AS (SELECT *, processing_ms IS NOT NULL AND expected_ms IS NOT NULL AND message_count IS NOT NULL
+                     AND example_raw IS NOT NULL AND recovered_json IS NOT NULL AS complete FROM p),
+complete AS (SELECT * FROM blocks WHERE complete)
+"""
+PARSE_REPORT_TEXT_SQL = _PARSED_SQL + "SELECT * FROM blocks"
+REPORT_OVERRUNS_SQL = _PARSED_SQL + """
+SELECT session_id, count(*) AS reports, count(*) FILTER (WHERE processing_ms > expected_ms) AS overruns,
+       count(*) FILTER (WHERE processing_ms > expected_ms) / count(*) AS overrun_share,
+       max(CASE WHEN expected_ms > 0 THEN processing_ms / expected_ms END) AS worst_ratio
+FROM complete WHERE session_id IS NOT NULL GROUP BY session_id"""
+SESSION_THROUGHPUT_SQL = _PARSED_SQL + """
+, t AS (SELECT session_id, count(*) AS reports, CAST(sum(message_count) AS BIGINT) AS messages,
+               CAST(sum(processing_ms) AS BIGINT) AS processing_ms FROM complete GROUP BY session_id)
+SELECT t.session_id, s.client, s.window_ms, t.reports, t.messages, t.processing_ms,
+       CASE WHEN t.processing_ms > 0 THEN t.messages / (t.processing_ms / 1000.0) END AS throughput
+FROM t JOIN consumer_sessions s USING (session_id)"""
+REPORT_JSON_AGREEMENT_SQL = _PARSED_SQL.rstrip() + ",\n" + \
+    verdicts_cte("SELECT session_id, recovered_json, encode(example_raw) AS value FROM complete",
+                 ["session_id", "recovered_json"]) + f"""
+SELECT session_id, count(*) AS checked,
+       count(*) FILTER (WHERE reason IS NULL AND recovered_json = {canonical_sql("message", "uid")}) AS agree,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS invalid_example
+FROM verdicts GROUP BY session_id"""
+PROCESSING_TIME_MODEL_SQL = _PARSED_SQL + """
+, j AS (SELECT s.client, c.processing_ms::DOUBLE AS y, c.message_count::DOUBLE AS x
+        FROM complete c JOIN consumer_sessions s USING (session_id)),
+f AS (SELECT client, count(*) AS reports, min(x) < max(x) AND count(*) >= 3 AS ok,
+             regr_intercept(y, x) AS intercept_ms, regr_slope(y, x) AS ms_per_message, regr_r2(y, x) AS r2
+      FROM j GROUP BY client)
+SELECT client, reports, CASE WHEN ok THEN intercept_ms END AS intercept_ms,
+       CASE WHEN ok THEN ms_per_message END AS ms_per_message, CASE WHEN ok THEN r2 END AS r2 FROM f"""

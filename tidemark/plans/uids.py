@@ -9,6 +9,7 @@ from tidemark.functions.timebuckets import HOUR_MS, bucket_start_ms
 from tidemark.functions.uids import uid_shape
 from tidemark.operators.records import valid_records
 from tidemark.operators.windows import FIRST_ORDER
+from tidemark.plans.verdict_sql import bucket_sql, with_verdicts
 from tidemark.sources.tables import read_log
 
 KEY = ["topic", "partition", "offset"]
@@ -100,3 +101,45 @@ def uid_activity_sessions(spark: SparkSession, tables: str, idle_seconds: int =
     sessions = starts.withColumn("session_start", F.max(F.when(F.col("is_start"), F.col("lo"))).over(running))
     return (sessions.groupBy("uid", "session_start")
             .agg(F.max("hi").alias("last_ts"), F.sum("n").cast("bigint").alias("messages")))
+
+
+# Reference statements in DuckDB SQL over the log table, for tests.
+UID_MESSAGE_COUNTS_SQL = with_verdicts("""
+SELECT uid, count(*) AS messages, count(*) / (SELECT count(*) FROM verdicts WHERE reason IS NULL) AS share,
+       count(DISTINCT topic) AS topics
+FROM verdicts WHERE reason IS NULL GROUP BY uid""")
+UID_FIRST_LAST_SQL = with_verdicts("""
+, r AS (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY "timestamp", topic, "partition", "offset") AS rf,
+               row_number() OVER (PARTITION BY uid ORDER BY "timestamp" DESC, topic DESC, "partition" DESC,
+                                  "offset" DESC) AS rl
+        FROM verdicts WHERE reason IS NULL)
+SELECT f.uid, f.message AS first_message, f."timestamp" AS first_ts, l.message AS last_message, l."timestamp" AS last_ts
+FROM r f JOIN r l ON f.uid = l.uid AND f.rf = 1 AND l.rl = 1""")
+TOP_UIDS_PER_HOUR_SQL = with_verdicts(f"""
+, c AS (SELECT {bucket_sql(3_600_000)} AS hour_start_ms, uid, count(*) AS messages
+        FROM verdicts WHERE reason IS NULL GROUP BY ALL)
+SELECT hour_start_ms, CAST(rk AS INTEGER) AS rank, uid, messages FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour_start_ms ORDER BY messages DESC, encode(uid)) AS rk FROM c)
+WHERE rk <= 3""")
+UID_SHAPE_AUDIT_SQL = with_verdicts("""
+, s AS (SELECT uid, regexp_replace(uid, '^[ \\t\\n\\x0b\\f\\r]+|[ \\t\\n\\x0b\\f\\r]+$', '', 'g') AS bare
+        FROM verdicts WHERE reason IS NULL)
+SELECT CASE WHEN regexp_full_match(uid, '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}') THEN 'uuid'
+            WHEN regexp_full_match(lower(uid), '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}')
+              THEN 'uuid_upper'
+            WHEN regexp_full_match(lower(bare), '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}')
+              THEN 'padded'
+            WHEN uid = '' THEN 'empty' ELSE 'other' END AS shape,
+       count(*) AS records, count(DISTINCT uid) AS distinct_uids
+FROM s GROUP BY 1""")
+APPROX_HEAVY_UIDS_SQL = with_verdicts("""
+SELECT uid, count(*) AS messages FROM verdicts WHERE reason IS NULL GROUP BY uid
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM verdicts WHERE reason IS NULL)""")
+UID_ACTIVITY_SESSIONS_SQL = with_verdicts("""
+, g AS (SELECT uid, "timestamp",
+               CASE WHEN lag("timestamp") OVER w IS NULL
+                      OR epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w) >= 300000000 THEN 1 ELSE 0 END AS st
+        FROM verdicts WHERE reason IS NULL WINDOW w AS (PARTITION BY uid ORDER BY "timestamp"))
+, s AS (SELECT *, sum(st) OVER (PARTITION BY uid ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS sn FROM g)
+SELECT uid, min("timestamp") AS session_start, max("timestamp") AS last_ts, count(*) AS messages
+FROM s GROUP BY uid, sn""")

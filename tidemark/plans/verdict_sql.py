@@ -37,8 +37,7 @@ def _decoded(token: str) -> str:
             f"ELSE {token} END")
 
 
-PAYLOAD_VERDICTS_SQL = f"""
-src AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM log_records),
+_VERDICT_STEPS = f"""
 txt AS (SELECT *, TRY(decode(value)) AS t FROM src),
 parsed AS (
   SELECT *, regexp_matches(t, {_q(_OBJECT)}) AS is_obj,
@@ -62,7 +61,7 @@ typed AS (
          ELSE {_decoded("u_tok")} END AS u_val
   FROM picked),
 verdicts AS (
-  SELECT topic, "partition", "offset", "timestamp", value,
+  SELECT {{columns}}
     CASE WHEN value IS NULL OR t IS NULL THEN NULL ELSE t END AS raw,
     CASE WHEN value IS NULL THEN 'null_value'
          WHEN t IS NULL THEN 'bad_encoding'
@@ -77,9 +76,19 @@ verdicts AS (
 """
 
 
+def verdicts_cte(source: str, columns: list[str]) -> str:
+    """CTEs ending in ``verdicts``: ``columns`` of ``source`` (a SELECT with a ``value`` blob) and the verdict."""
+    cols = "".join(f"{c}, " for c in columns)
+    return f"src AS ({source}),\n" + _VERDICT_STEPS.strip().replace("{columns}", cols)
+
+
+PAYLOAD_VERDICTS_SQL = verdicts_cte('SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM log_records',
+                                    ["topic", '"partition"', '"offset"', '"timestamp"', "value"])
+
+
 def with_verdicts(select_sql: str) -> str:
     """A full statement: the verdict CTEs followed by ``select_sql`` reading ``verdicts``."""
-    return "WITH " + PAYLOAD_VERDICTS_SQL.strip() + "\n" + select_sql
+    return "WITH " + PAYLOAD_VERDICTS_SQL + "\n" + select_sql
 
 
 def ms_sql(col: str = '"timestamp"') -> str:

@@ -16,6 +16,7 @@ from tidemark.operators.records import READ_COLUMNS
 from tidemark.operators.windows import FIRST_ORDER, first_of, report_columns, window_summary
 from tidemark.plans.ingest import summarise_ingest
 from tidemark.plans.messages import enrich
+from tidemark.plans.verdict_sql import report_sql, with_verdicts
 from tidemark.schemas import ENVELOPE_COLUMNS, RECORD_KEY, REPORT_COLUMNS
 from tidemark.sinks.keyed_table import KeyedTable, write_batch
 from tidemark.sinks.report_table import ReportTable
@@ -258,3 +259,20 @@ def backlog_window_report(spark: SparkSession, tables: str, window_ms: int = WIN
 
     run_available(distinct_stream(stream_log(spark, tables)).writeStream.foreachBatch(publish), checkpoint)
     return report.read(spark)
+
+
+# Reference statements in DuckDB SQL over the tables, for tests: a stream's
+# final result equals the batch answer over the whole input.
+STREAM_WINDOW_REPORT_SQL = with_verdicts(report_sql())
+STREAM_WINDOW_REPORT_BY_UID_SQL = with_verdicts(report_sql(keys=["uid"]))
+BACKLOG_WINDOW_REPORT_SQL = STREAM_WINDOW_REPORT_SQL
+STREAM_DEDUPE_REDELIVERED_SQL = 'SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM log_records'
+STREAM_QUARANTINE_SQL = with_verdicts("SELECT topic, reason, count(*) AS records FROM verdicts GROUP BY ALL")
+STREAM_UID_COUNTS_SQL = with_verdicts("SELECT uid, count(*) AS messages FROM verdicts WHERE reason IS NULL GROUP BY uid")
+STREAM_COMMIT_POSITIONS_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, "partition", committed_offset, committed_at, session_id
+           FROM offset_commits WHERE committed_offset <> -1)
+SELECT group_id, topic, "partition", committed_offset, committed_at, session_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                               ORDER BY committed_at DESC, committed_offset DESC, session_id DESC) AS rn FROM c)
+WHERE rn = 1"""
