@@ -38,9 +38,12 @@ MISSING_UID = "missing_uid"
 # Reasons in the order they are tested.
 REASONS = [NULL_VALUE, BAD_ENCODING, EMPTY, MALFORMED, MISSING_UID]
 
-# ``uid`` is read as a variant so that its JSON type can be checked; ``message``
-# as text, so that both 7 and "7" are read and then checked as integers.
-_WRAPPED_SCHEMA = "array<struct<message: string, uid: variant>>"
+# Both members are read as text: a string member as its value, any other JSON
+# value as its JSON text. ``message`` is then checked as an integer (7 and "7"
+# alike). A ``uid`` whose text could be a boolean, object or array is parsed a
+# second time as a variant, only on those rows, to learn its JSON type.
+_WRAPPED_SCHEMA = "array<struct<message: string, uid: string>>"
+_UID_TYPE_SCHEMA = "array<struct<uid: variant>>"
 _JSON_OPTIONS = {
     "allowUnquotedFieldNames": "true",
     "allowSingleQuotes": "true",
@@ -79,10 +82,16 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
     ``uid`` are set for valid payloads; for ``missing_uid`` only ``message``.
     """
     text = payload_text(F.col(value))
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _WRAPPED_SCHEMA, _JSON_OPTIONS)
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    parsed = F.from_json(wrapped, _WRAPPED_SCHEMA, _JSON_OPTIONS)
     step = df.withColumn("_tm_text", text).withColumn("_tm_parsed", parsed)
     member = F.col("_tm_parsed")[0]
-    uid_type = F.schema_of_variant(member["uid"])
+    uid_text = member["uid"]
+    maybe_other = uid_text.isin("true", "false") | uid_text.startswith("{") | uid_text.startswith("[")
+    uid_type = F.schema_of_variant(F.from_json(
+        F.concat(F.lit("["), F.col("_tm_text"), F.lit("]")), _UID_TYPE_SCHEMA, _JSON_OPTIONS)[0]["uid"])
+    not_string_or_number = F.when(maybe_other, (uid_type == "BOOLEAN") | uid_type.startswith("OBJECT")
+                                  | uid_type.startswith("ARRAY")).otherwise(F.lit(False))
     message_text = member["message"]
     message = F.when(message_text.rlike(_INTEGER), F.expr("try_cast(_tm_parsed[0].message AS BIGINT)"))
     t = F.col("_tm_text")
@@ -92,16 +101,16 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
         .when(t.rlike(r"^\s*$"), F.lit(EMPTY))
         .when(F.coalesce(F.size("_tm_parsed") != 1, F.lit(True)) | member.isNull()
               | (message_text.isNotNull() & message.isNull())
-              | (uid_type == "BOOLEAN") | uid_type.startswith("OBJECT") | uid_type.startswith("ARRAY")
+              | not_string_or_number
               | _closes_early(t), F.lit(MALFORMED))
-        .when(member["uid"].isNull() | (uid_type == "VOID"), F.lit(MISSING_UID))
+        .when(uid_text.isNull(), F.lit(MISSING_UID))
     )
     step = step.withColumn("reason", reason)
     readable = F.col("reason").isNull() | (F.col("reason") == MISSING_UID)
     return (step
             .withColumn("raw", F.when(F.col("reason").isNull() | ~F.col("reason").isin(NULL_VALUE, BAD_ENCODING), t))
             .withColumn("message", F.when(readable, message))
-            .withColumn("uid", F.when(F.col("reason").isNull(), member["uid"].cast("string")))
+            .withColumn("uid", F.when(F.col("reason").isNull(), uid_text))
             .drop("_tm_text", "_tm_parsed"))
 
 

@@ -25,9 +25,22 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables, name))
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the session's default parallelism.
+
+    A large log is read in many splits and is returned as it is. A log held in
+    a few small files is read by a few tasks; payload parsing is the costly step,
+    so those rows are first dealt round-robin to all task slots.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_log(spark: SparkSession, tables: str) -> DataFrame:
-    """The topic log as envelope rows."""
-    return read_table(spark, tables, "log_records")
+    """The topic log as envelope rows, spread over the available task slots."""
+    return spread(spark, read_table(spark, tables, "log_records"))
 
 
 def read_commits(spark: SparkSession, tables: str) -> DataFrame:
