@@ -83,25 +83,32 @@ def stream_window_report_by_uid(spark: SparkSession, tables: str, window_ms: int
     return table.read(spark).select(*REPORT_COLUMNS, "uid")
 
 
-def stream_window_report_append(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS,
-                                delay: str = "10 minutes", work: str | None = None) -> DataFrame:
-    """Append one report row per window once the watermark (``delay`` behind the newest record) passes it.
+def append_report(stream: DataFrame, out: str, checkpoint: str, window_ms: int = WINDOW_MS,
+                  delay: str = "10 minutes") -> None:
+    """Append one report row per window to ``out`` once the watermark (``delay`` behind the newest record) passes it.
 
     Copies are recognised by (topic, partition, offset, timestamp), so the
     deduplication state is dropped with the watermark, like the window state.
     Records later than ``delay`` are left out.
     """
-    checkpoint, out = paths(work or job_dir(spark, "stream_window_report_append"))
-    records = (with_payload(stream_log(spark, tables).select(*ENVELOPE_COLUMNS))
+    records = (with_payload(stream.select(*ENVELOPE_COLUMNS))
                .withWatermark("timestamp", delay)
                .dropDuplicates([*RECORD_KEY, "timestamp"]))
     first = F.struct(F.col("raw"), F.col("message"), F.col("uid"), F.unix_millis("timestamp").alias("ms"))
     summary = (records.groupBy(F.window("timestamp", f"{window_ms} milliseconds").alias("w"))
-               .agg(F.count_if(is_valid()).alias("message_count"), first_of(first, FIRST_ORDER, is_valid()).alias("first"))
+               .agg(F.count_if(is_valid()).alias("message_count"),
+                    first_of(first, FIRST_ORDER, is_valid()).alias("first"))
                .where(F.col("message_count") > 0)
                .withColumn("window_start_ms", F.unix_millis(F.col("w.start"))))
     run_available(report_columns(summary, window_ms).writeStream.outputMode("append").format("parquet")
                   .option("path", out), checkpoint)
+
+
+def stream_window_report_append(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS,
+                                delay: str = "10 minutes", work: str | None = None) -> DataFrame:
+    """Stream the log with a watermark and append each window's report once the window closes."""
+    checkpoint, out = paths(work or job_dir(spark, "stream_window_report_append"))
+    append_report(stream_log(spark, tables), out, checkpoint, window_ms, delay)
     return spark.read.parquet(out)
 
 
