@@ -55,6 +55,11 @@ _STRING_LITERALS = r""""[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'""
 # Innermost pair of square brackets.
 _INNER_BRACKETS = r"\[[^\[\]]*\]"
 _INTEGER = r"^-?[0-9]+$"
+# The producer's own forms, spaced or compact: an integer that fits 64 bits and
+# a uid free of quotes, backslashes and control characters, so that the text
+# between the quotes is the uid itself. Such payloads are read with string
+# functions; any other text goes through the JSON parser.
+_PRODUCER_FORM = r'^\{"message": ?-?(?:0|[1-9][0-9]{0,17}), ?"uid":"[^"\\\x00-\x1f]*"\}$'
 
 
 def payload_text(value: Column) -> Column:
@@ -80,38 +85,50 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
 
     ``raw`` is the text, null for a null value or invalid UTF-8. ``message`` and
     ``uid`` are set for valid payloads; for ``missing_uid`` only ``message``.
+
+    The JSON reader runs only for payloads not in the producer's own form, and
+    in a projection of its own: Spark evaluates it outside generated code,
+    which would otherwise take the checks around it along.
     """
-    text = payload_text(F.col(value))
+    text = F.col("_tm_text")
+    step = (df.withColumn("_tm_text", payload_text(F.col(value)))
+            .withColumn("_tm_utf8", F.is_valid_utf8(text))
+            .withColumn("_tm_fast", F.col("_tm_utf8") & text.rlike(_PRODUCER_FORM)))
+    slow = F.col("_tm_utf8") & ~F.col("_tm_fast")
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    parsed = F.from_json(wrapped, _WRAPPED_SCHEMA, _JSON_OPTIONS)
-    step = df.withColumn("_tm_text", text).withColumn("_tm_parsed", parsed)
-    member = F.col("_tm_parsed")[0]
+    parsed = F.when(slow, F.from_json(wrapped, _WRAPPED_SCHEMA, _JSON_OPTIONS))
+    parsed_uid = F.get(parsed, 0)["uid"]
+    maybe_other = parsed_uid.isin("true", "false") | parsed_uid.startswith("{") | parsed_uid.startswith("[")
+    uid_type = F.schema_of_variant(F.get(F.from_json(wrapped, _UID_TYPE_SCHEMA, _JSON_OPTIONS), 0)["uid"])
+    other = F.when(maybe_other, (uid_type == "BOOLEAN") | uid_type.startswith("OBJECT") | uid_type.startswith("ARRAY"))
+    # Both parses in one projection, which Spark leaves outside generated code.
+    step = step.withColumns({"_tm_parsed": parsed, "_tm_other": other})
+    member = F.get(F.col("_tm_parsed"), 0)
     uid_text = member["uid"]
-    maybe_other = uid_text.isin("true", "false") | uid_text.startswith("{") | uid_text.startswith("[")
-    uid_type = F.schema_of_variant(F.from_json(
-        F.concat(F.lit("["), F.col("_tm_text"), F.lit("]")), _UID_TYPE_SCHEMA, _JSON_OPTIONS)[0]["uid"])
-    not_string_or_number = F.when(maybe_other, (uid_type == "BOOLEAN") | uid_type.startswith("OBJECT")
-                                  | uid_type.startswith("ARRAY")).otherwise(F.lit(False))
     message_text = member["message"]
-    message = F.when(message_text.rlike(_INTEGER), F.expr("try_cast(_tm_parsed[0].message AS BIGINT)"))
-    t = F.col("_tm_text")
+    message = F.when(message_text.rlike(_INTEGER), message_text.try_cast("bigint"))
+    fast = F.col("_tm_fast")
+    fast_message = F.trim(F.substring_index(F.substring_index(text, ",", 1), ":", -1)).cast("bigint")
+    after_uid = F.substring_index(text, '"uid":"', -1)
+    fast_uid = F.substr(after_uid, F.lit(1), F.length(after_uid) - 2)
     reason = (
         F.when(F.col(value).isNull(), F.lit(NULL_VALUE))
-        .when(~F.is_valid_utf8(t), F.lit(BAD_ENCODING))
-        .when(t.rlike(r"^\s*$"), F.lit(EMPTY))
+        .when(~F.col("_tm_utf8"), F.lit(BAD_ENCODING))
+        .when(fast, F.lit(None).cast("string"))
+        .when(text.rlike(r"^\s*$"), F.lit(EMPTY))
         .when(F.coalesce(F.size("_tm_parsed") != 1, F.lit(True)) | member.isNull()
               | (message_text.isNotNull() & message.isNull())
-              | not_string_or_number
-              | _closes_early(t), F.lit(MALFORMED))
+              | F.coalesce(F.col("_tm_other"), F.lit(False))
+              | _closes_early(text), F.lit(MALFORMED))
         .when(uid_text.isNull(), F.lit(MISSING_UID))
     )
-    step = step.withColumn("reason", reason)
     readable = F.col("reason").isNull() | (F.col("reason") == MISSING_UID)
-    return (step
-            .withColumn("raw", F.when(F.col("reason").isNull() | ~F.col("reason").isin(NULL_VALUE, BAD_ENCODING), t))
-            .withColumn("message", F.when(readable, message))
-            .withColumn("uid", F.when(F.col("reason").isNull(), uid_text))
-            .drop("_tm_text", "_tm_parsed"))
+    return (step.withColumn("reason", reason)
+            .withColumn("raw", F.when(F.col("reason").isNull() | ~F.col("reason").isin(NULL_VALUE, BAD_ENCODING),
+                                      text))
+            .withColumn("message", F.when(fast, fast_message).when(readable, message))
+            .withColumn("uid", F.when(fast, fast_uid).when(F.col("reason").isNull(), uid_text))
+            .drop("_tm_text", "_tm_utf8", "_tm_fast", "_tm_parsed", "_tm_other"))
 
 
 def keep_valid(df: DataFrame, reason: str = "reason") -> DataFrame:
