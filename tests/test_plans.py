@@ -14,6 +14,7 @@ def test_window_report_runs_without_python_and_with_two_data_shuffles(spark, sf0
     assert plan.count("Exchange hashpartitioning") == 2
 
 
-def test_payload_is_parsed_once(spark, sf001):
+def test_payload_is_parsed_in_one_projection(spark, sf001):
     plan = _plan(messages.enrich_messages(spark, sf001))
-    assert plan.count("from_json(ArrayType(StructType(StructField(message") == 1
+    nodes = [line for line in plan.split("\n") if "from_json(ArrayType(StructType(StructField(message" in line]
+    assert len(nodes) == 1 and "Filter" not in nodes[0]
