@@ -1,8 +1,7 @@
 """Defaults shared by the jobs, and session helpers.
 
-The defaults mirror the message benchmark the library was built for: ten-second
-windows printed every five seconds, a uid pool of 100, a lead-byte score factor
-of 10,000 and a generator bound of 100,000,000.
+Defaults: ten-second windows printed every five seconds, a uid pool of 100, a
+lead-byte score factor of 10,000 and a generator bound of 100,000,000.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ PROGRESS_STEP = 10_000
 GENERATED_PARTITIONS = 6
 # Seed of the uid pool and uid draw.
 SEED = 42
-# The two topics of the benchmark workload.
+# The main topic and the small steady canary topic.
 MAIN_TOPIC = "load.msgs"
 CANARY_TOPIC = "load.msgs.canary"
 # Consumer group whose positions the resume jobs read by default.
