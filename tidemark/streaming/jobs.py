@@ -18,10 +18,11 @@ from tidemark.plans.ingest import summarise_ingest
 from tidemark.plans.messages import enrich
 from tidemark.plans.verdict_sql import report_sql, with_verdicts
 from tidemark.schemas import ENVELOPE_COLUMNS, RECORD_KEY, REPORT_COLUMNS
-from tidemark.sinks.keyed_table import KeyedTable, write_batch
+from tidemark.sinks.keyed_table import BATCH, KeyedTable, write_batch
 from tidemark.sinks.report_table import ReportTable
 from tidemark.sources.log_stream import stream_folder, stream_log, stream_table
 from tidemark.sources.tables import read_log
+from tidemark.streaming.dedupe import drop_redelivered
 from tidemark.streaming.runner import paths, run_available
 
 
@@ -35,10 +36,10 @@ def is_valid():
 def distinct_stream(stream: DataFrame) -> DataFrame:
     """Records of a log stream with their verdict, each (topic, partition, offset) once, however late its copy.
 
-    The state holds every record key seen; use a RocksDB state store for large
-    logs (``spark.sql.streaming.stateStore.providerClass``).
+    Copies are dropped with a bitmap of seen offsets per partition block
+    (:mod:`tidemark.streaming.dedupe`), so the state grows by a bit per record.
     """
-    return with_payload(stream.select(*ENVELOPE_COLUMNS)).dropDuplicates(RECORD_KEY)
+    return with_payload(drop_redelivered(stream.select(*ENVELOPE_COLUMNS)))
 
 
 def _upsert_each_batch(table: KeyedTable):
@@ -47,24 +48,25 @@ def _upsert_each_batch(table: KeyedTable):
     return store
 
 
+def batch_run(batch_id: int) -> str:
+    """Name under which a micro-batch stores its share of a merged table."""
+    return f"batch-{batch_id:012d}"
+
+
 def stream_report(stream: DataFrame, table_path: str, checkpoint: str, window_ms: int = WINDOW_MS,
-                  keys: list[str] | None = None) -> KeyedTable:
+                  keys: list[str] | None = None) -> ReportTable:
     """Keep a window report table (per window and ``keys``) up to date from a log stream.
 
-    The aggregate has no watermark, so late records still update their window;
-    each micro-batch upserts the windows it changed.
+    Each micro-batch merges the windows its new records touch into the table;
+    late records still update their window. Nothing is held in streaming state
+    but the seen-offset bitmaps.
     """
-    keys = keys or []
-    records = distinct_stream(stream).select(*READ_COLUMNS)
-    valid = None
-    if keys:
-        records, valid = keep_valid(records), None
-    else:
-        valid = is_valid()
-    summary = window_summary(records, window_ms, keys, valid=valid)
-    table = KeyedTable(table_path, ["window_start_ms", *keys])
-    run_available(report_columns(summary, window_ms, keys).writeStream.outputMode("update")
-                  .foreachBatch(_upsert_each_batch(table)), checkpoint)
+    table = ReportTable(table_path, window_ms, keys)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge_run(keep_valid(batch.select(*READ_COLUMNS)).drop("reason"), batch_run(batch_id))
+
+    run_available(distinct_stream(stream).writeStream.foreachBatch(merge), checkpoint)
     return table
 
 
@@ -72,15 +74,14 @@ def stream_window_report(spark: SparkSession, tables: str, window_ms: int = WIND
                          work: str | None = None) -> DataFrame:
     """The window report kept up to date while the log streams in."""
     checkpoint, out = paths(work or job_dir(spark, "stream_window_report"))
-    return stream_report(stream_log(spark, tables), out, checkpoint, window_ms).read(spark).select(*REPORT_COLUMNS)
+    return stream_report(stream_log(spark, tables), out, checkpoint, window_ms).read(spark)
 
 
 def stream_window_report_by_uid(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS,
                                 work: str | None = None) -> DataFrame:
     """The per-uid window report kept up to date while the log streams in."""
     checkpoint, out = paths(work or job_dir(spark, "stream_window_report_by_uid"))
-    table = stream_report(stream_log(spark, tables), out, checkpoint, window_ms, keys=["uid"])
-    return table.read(spark).select(*REPORT_COLUMNS, "uid")
+    return stream_report(stream_log(spark, tables), out, checkpoint, window_ms, keys=["uid"]).read(spark)
 
 
 def append_report(stream: DataFrame, out: str, checkpoint: str, window_ms: int = WINDOW_MS,
@@ -115,7 +116,7 @@ def stream_window_report_append(spark: SparkSession, tables: str, window_ms: int
 def stream_dedupe_redelivered(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Each distinct record written once to the output table, however late its copies arrive."""
     checkpoint, out = paths(work or job_dir(spark, "stream_dedupe_redelivered"))
-    records = stream_log(spark, tables).dropDuplicates(RECORD_KEY)
+    records = drop_redelivered(stream_log(spark, tables).select(*ENVELOPE_COLUMNS))
     run_available(records.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
     return spark.read.parquet(out).select(*ENVELOPE_COLUMNS)
 
@@ -138,12 +139,26 @@ def stream_quarantine(spark: SparkSession, tables: str, work: str | None = None)
 
 
 def stream_uid_counts(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
-    """Running valid-message totals per uid, upserted into a table as the log streams in."""
+    """Running valid-message totals per uid, upserted into a table as the log streams in.
+
+    Each micro-batch adds its counts to the stored totals of the uids it saw
+    and upserts the new totals. A retried batch recomputes from the totals
+    stored by earlier batches, so it never adds its counts twice.
+    """
     checkpoint, out = paths(work or job_dir(spark, "stream_uid_counts"))
-    valid = keep_valid(distinct_stream(stream_log(spark, tables)).select("uid", "reason"))
-    totals = valid.groupBy("uid").agg(F.count(F.lit(1)).alias("messages"))
     table = KeyedTable(out, ["uid"])
-    run_available(totals.writeStream.outputMode("update").foreachBatch(_upsert_each_batch(table)), checkpoint)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        counts = keep_valid(batch.select("uid", "reason")).groupBy("uid").agg(F.count(F.lit(1)).alias("n"))
+        before = table.read(spark, before_batch=batch_id)
+        if before is None:
+            totals = counts.select("uid", F.col("n").alias("messages"))
+        else:
+            totals = (counts.join(before, "uid", "left")
+                      .select("uid", (F.coalesce("messages", F.lit(0)) + F.col("n")).alias("messages")))
+        table.upsert(totals, batch_id)
+
+    run_available(distinct_stream(stream_log(spark, tables)).writeStream.foreachBatch(upsert), checkpoint)
     return table.read(spark)
 
 
@@ -175,20 +190,40 @@ class WindowCountStore:
         return self.table.read(spark, keep_batch=True)
 
 
-def stream_window_counts(stream: DataFrame, callback, checkpoint: str, window_ms: int = WINDOW_MS):
-    """Hand each micro-batch's changed windows (start, valid-message count) and batch id to ``callback``."""
-    counts = (distinct_stream(stream)
-              .groupBy(bucket_start_ms(F.col("timestamp"), window_ms).alias("window_start_ms"))
-              .agg(F.count_if(is_valid()).alias("message_count"))
-              .where(F.col("message_count") > 0))
-    return run_available(counts.writeStream.outputMode("update").foreachBatch(callback), checkpoint)
+def stream_window_counts(stream: DataFrame, callback, checkpoint: str, counts_path: str,
+                         window_ms: int = WINDOW_MS):
+    """Hand each micro-batch's changed windows (start, total valid-message count) and batch id to ``callback``.
+
+    The batch's own counts are stored first under its id, then the totals of
+    the windows it touched are read back and handed over, so a retried batch
+    hands the same rows again.
+    """
+    counts = KeyedTable(counts_path, ["window_start_ms"])
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        mine = (keep_valid(batch.select("timestamp", "reason"))
+                .groupBy(bucket_start_ms(F.col("timestamp"), window_ms).alias("window_start_ms"))
+                .agg(F.count(F.lit(1)).alias("n")))
+        counts.upsert(mine, batch_id)
+        stored = spark_of(batch).read.parquet(counts_path).where(F.col(BATCH) <= batch_id)
+        touched = stored.where(F.col(BATCH) == batch_id).select("window_start_ms")
+        totals = (stored.join(touched, "window_start_ms", "left_semi").groupBy("window_start_ms")
+                  .agg(F.sum("n").cast("bigint").alias("message_count")))
+        callback(totals, batch_id)
+
+    return run_available(distinct_stream(stream).writeStream.foreachBatch(deliver), checkpoint)
+
+
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
 
 
 def sink_callback(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Per window, the last count a streaming job handed to user code, with the batch that handed it."""
-    checkpoint, out = paths(work or job_dir(spark, "sink_callback"))
+    work = work or job_dir(spark, "sink_callback")
+    checkpoint, out = paths(work)
     store = WindowCountStore(out)
-    stream_window_counts(stream_log(spark, tables), store, checkpoint)
+    stream_window_counts(stream_log(spark, tables), store, checkpoint, os.path.join(work, "counts"))
     return store.read(spark).select("window_start_ms", "message_count", "batch_id")
 
 
@@ -261,7 +296,7 @@ def backlog_window_report(spark: SparkSession, tables: str, window_ms: int = WIN
         batch.persist()
         write_batch(batch.where(F.col("reason").isNotNull()).select(*ENVELOPE_COLUMNS, "reason"),
                     quarantine_path, batch_id)
-        report.merge_run(keep_valid(batch.select(*READ_COLUMNS)).drop("reason"), f"batch-{batch_id:012d}")
+        report.merge_run(keep_valid(batch.select(*READ_COLUMNS)).drop("reason"), batch_run(batch_id))
         batch.unpersist()
 
     run_available(distinct_stream(stream_log(spark, tables)).writeStream.foreachBatch(publish), checkpoint)
