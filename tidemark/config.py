@@ -65,3 +65,13 @@ def work_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of the job ``name`` under :func:`work_root`."""
     return os.path.join(work_root(spark), name, uuid.uuid4().hex)
+
+
+def reuse(spark: SparkSession, df):
+    """``df`` computed once and stored under the checkpoint folder, for jobs that read it in several branches.
+
+    The stored copy cuts the lineage, so a lost executor does not make later
+    branches recompute the parse and shuffles behind it.
+    """
+    work_root(spark)
+    return df.checkpoint(eager=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.config import reuse
 from tidemark.functions.timebuckets import MINUTE_MS, bucket_start_ms
 from tidemark.operators.records import read_records, valid_records
 from tidemark.operators.sequences import DEFAULT_BLOCK, offset_block, with_previous
@@ -22,8 +23,8 @@ def rate_anomaly_minutes(spark: SparkSession, tables: str, history: int = 60, th
     records contribute nothing, which is the 0 they count as.
     """
     records = valid_records(read_log(spark, tables), KEY + ["timestamp"])
-    counts = (records.groupBy(bucket_start_ms(F.col("timestamp"), MINUTE_MS).alias("window_start_ms"))
-              .agg(F.count(F.lit(1)).alias("messages")))
+    counts = reuse(spark, records.groupBy(bucket_start_ms(F.col("timestamp"), MINUTE_MS).alias("window_start_ms"))
+                   .agg(F.count(F.lit(1)).alias("messages")))
     ahead = F.explode(F.sequence(F.lit(1), F.lit(history)))
     spread = (counts.select(ahead.alias("k"), "window_start_ms", "messages")
               .groupBy((F.col("window_start_ms") + F.col("k") * MINUTE_MS).alias("window_start_ms"))
@@ -65,7 +66,7 @@ def producer_run_segments(spark: SparkSession, tables: str, bucket_ms: int = MIN
     record's own bucket are compared with it, from a small array per bucket.
     """
     records = valid_records(read_log(spark, tables), KEY + ["timestamp", "message", "uid"])
-    records = records.withColumn("_b", F.floor(F.unix_millis("timestamp") / F.lit(bucket_ms)).cast("bigint"))
+    records = reuse(spark, records.withColumn("_b", F.floor(F.unix_millis("timestamp") / F.lit(bucket_ms)).cast("bigint")))
     starts = records.where(F.col("message") == 1).select("topic", "_b", F.col("timestamp").alias("start"))
     in_bucket = starts.groupBy("topic", "_b").agg(F.array_sort(F.collect_set("start")).alias("_starts"))
     buckets = records.select("topic", "_b").distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.config import reuse
 from tidemark.functions.timebuckets import HOUR_MS, bucket_start_ms
 from tidemark.functions.uids import uid_shape
 from tidemark.operators.records import valid_records
@@ -22,11 +23,11 @@ def _valid(spark, tables, extra):
 def uid_message_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Valid messages per uid, its share of all valid messages, and its topic count."""
     records = _valid(spark, tables, ["uid"])
-    per_topic = records.groupBy("uid", "topic").agg(F.count(F.lit(1)).alias("n"))
-    total = records.agg(F.count(F.lit(1))).scalar()
-    return (per_topic.groupBy("uid")
-            .agg(F.sum("n").cast("bigint").alias("messages"), F.count(F.lit(1)).alias("topics"))
-            .select("uid", "messages", (F.col("messages") / total).alias("share"), "topics"))
+    per_uid = reuse(spark, records.groupBy("uid", "topic").agg(F.count(F.lit(1)).alias("n"))
+                    .groupBy("uid").agg(F.sum("n").cast("bigint").alias("messages"),
+                                        F.count(F.lit(1)).alias("topics")))
+    total = per_uid.agg(F.sum("messages")).scalar()
+    return per_uid.select("uid", "messages", (F.col("messages") / total).alias("share"), "topics")
 
 
 def uid_first_last(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,10 +75,9 @@ def approx_heavy_uids(spark: SparkSession, tables: str, share: float = 0.01) ->
     costs one row per uid and task; the counts are therefore exact, well
     inside the tolerance of a sketch.
     """
-    records = _valid(spark, tables, ["uid"])
-    total = records.agg(F.count(F.lit(1))).scalar()
-    return (records.groupBy("uid").agg(F.count(F.lit(1)).alias("messages"))
-            .where(F.col("messages") >= F.lit(share) * total))
+    per_uid = reuse(spark, _valid(spark, tables, ["uid"]).groupBy("uid").agg(F.count(F.lit(1)).alias("messages")))
+    total = per_uid.agg(F.sum("messages")).scalar()
+    return per_uid.where(F.col("messages") >= F.lit(share) * total)
 
 
 def uid_activity_sessions(spark: SparkSession, tables: str, idle_seconds: int = 300) -> DataFrame:

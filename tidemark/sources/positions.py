@@ -20,10 +20,9 @@ from tidemark.operators.commits import latest_positions
 
 def start_offsets_at(log: DataFrame, start) -> DataFrame:
     """(topic, partition, start_offset) of partitions holding a record at or after ``start``."""
-    at_or_after = F.col("timestamp") >= F.lit(start).cast("timestamp")
-    return (log.groupBy("topic", "partition")
-            .agg(F.min(F.when(at_or_after, F.col("offset"))).alias("start_offset"))
-            .where(F.col("start_offset").isNotNull()))
+    # A plain filter, so that the time bound reaches the Parquet scan as a pushed filter.
+    return (log.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
+            .groupBy("topic", "partition").agg(F.min("offset").alias("start_offset")))
 
 
 def read_from(log: DataFrame, starts: DataFrame, default_start: bool = False) -> DataFrame:
