@@ -9,7 +9,7 @@ from tidemark.config import WINDOW_MS
 from tidemark.functions.payload import with_payload
 from tidemark.functions.timebuckets import HOUR_MS, MINUTE_MS, bucket_start_ms
 from tidemark.operators.records import read_records, valid_records, with_copies
-from tidemark.operators.sequences import DEFAULT_BLOCK, with_previous, with_running_max_before
+from tidemark.operators.sequences import DEFAULT_BLOCK, offset_block, with_previous, with_running_max_before
 from tidemark.plans.verdict_sql import bucket_sql, with_verdicts
 from tidemark.sources.tables import read_log
 
@@ -197,3 +197,21 @@ REPEATED_MESSAGE_NUMBERS_SQL = with_verdicts("""
 SELECT topic, message, count(*) AS occurrences, count(DISTINCT uid) AS distinct_uids,
        min("timestamp") AS first_ts, max("timestamp") AS last_ts
 FROM verdicts WHERE reason IS NULL AND message IS NOT NULL GROUP BY ALL HAVING count(*) >= 2""")
+
+
+def offset_holes(spark: SparkSession, tables: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Each run of offsets missing between a partition's first and last record, with its length."""
+    records = read_log(spark, tables).select("topic", "partition", "offset").distinct()
+    paired = with_previous(records, ["topic", "partition"], ["offset"], F.col("offset"), "prev",
+                           offset_block("offset", block_size))
+    return (paired.where(F.col("offset") - F.col("prev") > 1)
+            .select("topic", "partition", (F.col("prev") + 1).alias("first_missing"),
+                    (F.col("offset") - 1).alias("last_missing"),
+                    (F.col("offset") - F.col("prev") - 1).alias("missing")))
+
+
+OFFSET_HOLES_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM log_records),
+p AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM d)
+SELECT topic, "partition", prev + 1 AS first_missing, "offset" - 1 AS last_missing, "offset" - prev - 1 AS missing
+FROM p WHERE "offset" - prev > 1"""
