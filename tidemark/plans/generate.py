@@ -139,5 +139,7 @@ def generate_and_publish(spark: SparkSession, tables: str, n: int = MESSAGE_BOUN
     rows = as_envelope(messages(spark, tables, n, pool_size, seed), topic, partitions, start)
     observed = rows.observe("progress", F.count_if(F.col("message") % step == 0).alias("marks"),
                             F.count(F.lit(1)).alias("total"))
-    write_log(observed, path)
+    # Each generator task holds consecutive message numbers, hence a contiguous
+    # offset range of every partition: the rows are written without a shuffle.
+    write_log(observed, path, regroup=False)
     return rows
