@@ -51,3 +51,10 @@ def test_published_log_layout(spark, sf0001, work):
     by_partition = rows.groupBy("partition").agg(F.min("offset"), F.max("offset"), F.count("*")).collect()
     assert sorted((r[0], r[1], r[2], r[3]) for r in by_partition) == [(0, 0, 333, 334), (1, 0, 332, 333),
                                                                       (2, 0, 332, 333)]
+
+
+def test_publishing_stores_its_progress(spark, sf0001, work):
+    path = os.path.join(work, "log")
+    generate.generate_and_publish(spark, sf0001, n=25_001, path=path, step=10_000)
+    progress = sorted(tuple(r) for r in spark.read.parquet(path + "_progress").collect())
+    assert progress == [("progress", 10_000), ("progress", 20_000), ("total", 25_000)]

@@ -50,3 +50,10 @@ def test_offset_holes_add_up_to_the_audit(spark, sf0001):
     audit = log_health.delivery_audit(spark, sf0001).where("missing_offsets > 0")
     assert {(r.topic, r.partition, r.m) for r in holes.collect()} == \
         {(r.topic, r.partition, r.missing_offsets) for r in audit.collect()}
+
+
+def test_validation_quarantines_invalid_records(spark, sf0001, work):
+    verdicts = messages.validate_messages(spark, sf0001, quarantine=os.path.join(work, "q"))
+    held = spark.read.parquet(os.path.join(work, "q"))
+    assert held.count() == verdicts.where("NOT valid").count() > 0
+    assert held.columns == ["key", "value", "topic", "partition", "offset", "timestamp", "reason"]

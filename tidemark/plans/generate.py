@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import (GENERATED_PARTITIONS, MAIN_TOPIC, MESSAGE_BOUND, POOL_SIZE, PROGRESS_STEP, SEED,
@@ -132,14 +132,20 @@ def generate_and_publish(spark: SparkSession, tables: str, n: int = MESSAGE_BOUN
                          step: int = PROGRESS_STEP) -> DataFrame:
     """Generate ``n``-1 messages, publish them as a log folder, and return the published rows.
 
-    Progress is observed while the log is written: the run's ``progress`` metric
-    holds the number of marks (one per ``step`` messages) and the true total.
+    Progress is observed while the log is written and stored beside it as a
+    ``progress`` table: a mark per ``step`` messages and the true total.
     """
     path = path or os.path.join(job_dir(spark, "generate_and_publish"), "log")
     rows = as_envelope(messages(spark, tables, n, pool_size, seed), topic, partitions, start)
-    observed = rows.observe("progress", F.count_if(F.col("message") % step == 0).alias("marks"),
+    progress = Observation("progress")
+    observed = rows.observe(progress, F.count_if(F.col("message") % step == 0).alias("marks"),
                             F.count(F.lit(1)).alias("total"))
     # Each generator task holds consecutive message numbers, hence a contiguous
     # offset range of every partition: the rows are written without a shuffle.
     write_log(observed, path, regroup=False)
+    seen = progress.get
+    marks = spark.range(1, seen["marks"] + 1).select(F.lit("progress").alias("kind"),
+                                                      (F.col("id") * step).alias("pushed"))
+    total = spark.range(1).select(F.lit("total").alias("kind"), F.lit(seen["total"]).cast("bigint").alias("pushed"))
+    marks.unionByName(total).write.mode("overwrite").parquet(path.rstrip("/") + "_progress")
     return rows
