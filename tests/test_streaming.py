@@ -91,3 +91,21 @@ def test_restarted_message_numbers_count_twice(spark, work):
     log = os.path.join(work, "log")
     write_file(log, 0, [record(0, 1, "x", message=1), record(1, 2, "y", message=1)])
     assert [r.message_count for r in _batch(spark, log).collect()] == [2]
+
+
+def test_console_reports_print_each_window(spark, work):
+    from tidemark.streaming.jobs import console_reports
+    log = os.path.join(work, "log")
+    _deliver(log, 2)
+    writer = console_reports(stream_folder(spark, log))
+    query = writer.option("checkpointLocation", os.path.join(work, "cp")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query.lastProgress["sink"]["description"].startswith("org.apache.spark.sql.execution.streaming")
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 5
+
+
+def test_live_monitor_reports_each_trigger(spark, sf0001, work):
+    from tidemark.streaming.jobs import live_monitor_report
+    rows = live_monitor_report(spark, sf0001, trigger_ms=500, chunks=2, work=work).collect()
+    assert rows and all(r.message_count > 0 and r.trigger_ms >= 0 and r.input_rows > 0 for r in rows)
+    assert all(r.recovered_json.startswith("{") for r in rows)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import TRIGGER_MS, WINDOW_MS, job_dir
 from tidemark.functions.payload import canonical_json, keep_valid, with_payload
+from tidemark.functions.report_text import render_report
 from tidemark.functions.timebuckets import bucket_start_ms
 from tidemark.operators.commits import COMMIT_ORDER, POSITION_KEY
 from tidemark.operators.records import READ_COLUMNS
@@ -261,6 +262,7 @@ def live_monitor_report(spark: SparkSession, tables: str, trigger_ms: int = TRIG
 
     query = (stream_folder(spark, landing).writeStream.foreachBatch(report)
              .option("checkpointLocation", checkpoint).trigger(processingTime=f"{trigger_ms} milliseconds").start())
+    progress = []
     try:
         log = read_log(spark, tables).withColumn("_us", F.unix_micros("timestamp"))
         cuts = log.approxQuantile("_us", [i / chunks for i in range(1, chunks)], 0.001)
@@ -273,9 +275,23 @@ def live_monitor_report(spark: SparkSession, tables: str, trigger_ms: int = TRIG
                 part = part.where(F.col("_us") < hi)
             part.drop("_us").write.mode("append").parquet(landing)
             query.processAllAvailable()
+        # Idle triggers repeat the last batch id with no input; only triggers that read rows count.
+        progress = [(p.batchId, int(p.durationMs.get("triggerExecution", 0)), p.numInputRows)
+                    for p in query.recentProgress if p.numInputRows > 0]
     finally:
         query.stop()
-    return spark.read.parquet(out)
+    # Spark's own account of each trigger: wall time and rows read.
+    triggers = spark.createDataFrame(progress, "batch_id bigint, trigger_ms bigint, input_rows bigint")
+    return spark.read.parquet(out).withColumn("batch_id", F.col("batch_id").cast("bigint")) \
+        .join(triggers, "batch_id", "left")
+
+
+def console_reports(stream: DataFrame, window_ms: int = WINDOW_MS):
+    """A streaming writer that prints each window's report block to the console as windows update."""
+    records = keep_valid(distinct_stream(stream).select(*READ_COLUMNS))
+    text = report_columns(window_summary(records, window_ms), window_ms).select("window_start_ms", render_report()
+                                                                                .alias("report"))
+    return text.writeStream.outputMode("update").format("console").option("truncate", False)
 
 
 def backlog_window_report(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS,
