@@ -104,8 +104,17 @@ def test_console_reports_print_each_window(spark, work):
     assert sum(p["numInputRows"] for p in query.recentProgress) == 5
 
 
-def test_live_monitor_reports_each_trigger(spark, sf0001, work):
-    from tidemark.streaming.jobs import live_monitor_report
-    rows = live_monitor_report(spark, sf0001, trigger_ms=500, chunks=2, work=work).collect()
-    assert rows and all(r.message_count > 0 and r.trigger_ms >= 0 and r.input_rows > 0 for r in rows)
-    assert all(r.recovered_json.startswith("{") for r in rows)
+def test_live_monitor_reports_files_that_arrive(spark, work):
+    from tidemark.streaming.jobs import LiveMonitor
+    landing = os.path.join(work, "landing")
+    monitor = LiveMonitor(spark, landing, work, trigger_ms=300).start()
+    try:
+        for i, rows in enumerate(FILES[:2]):
+            write_file(landing, i, [record(o, s, u) for o, s, u in rows])
+            monitor.catch_up()
+    finally:
+        monitor.stop()
+    reports = sorted(monitor.reports().collect(), key=lambda r: r.batch_id)
+    assert [r.message_count for r in reports] == [3, 2]
+    assert [r.input_rows for r in reports] == [3, 2]
+    assert reports[0].recovered_json == '{"message":0,"uid":"a"}'

@@ -22,7 +22,6 @@ from tidemark.schemas import ENVELOPE_COLUMNS, RECORD_KEY, REPORT_COLUMNS
 from tidemark.sinks.keyed_table import BATCH, KeyedTable, write_batch
 from tidemark.sinks.report_table import ReportTable
 from tidemark.sources.log_stream import stream_folder, stream_log, stream_table
-from tidemark.sources.tables import read_log
 from tidemark.streaming.dedupe import drop_redelivered
 from tidemark.streaming.runner import paths, run_available
 
@@ -228,21 +227,27 @@ def sink_callback(spark: SparkSession, tables: str, work: str | None = None) ->
     return store.read(spark).select("window_start_ms", "message_count", "batch_id")
 
 
-def live_monitor_report(spark: SparkSession, tables: str, trigger_ms: int = TRIGGER_MS,
-                        chunks: int = 4, work: str | None = None) -> DataFrame:
-    """Monitor a topic folder from its newest position and report each trigger's messages.
+class LiveMonitor:
+    """Watch a topic folder from its newest position and report each trigger.
 
-    The monitor starts on an empty landing folder; the log's records are then
-    published into it in ``chunks`` of about equal size, in record-time order,
-    as a live producer would.
-    Each micro-batch prints one report: the wall time it took, the trigger
-    length, its valid-message count, its first message and the recovered JSON.
+    Started on a folder, the monitor reads only files that arrive afterwards.
+    Each micro-batch stores one report: the wall time its report took, the
+    trigger length, its valid-message count, its first message and the
+    recovered JSON. :meth:`reports` adds Spark's own account of each trigger
+    (``trigger_ms``, ``input_rows``). A trigger without valid messages reports
+    nothing.
     """
-    work = work or job_dir(spark, "live_monitor_report")
-    landing, checkpoint, out = (os.path.join(work, n) for n in ("landing", "checkpoint", "reports"))
-    os.makedirs(landing, exist_ok=True)
 
-    def report(batch: DataFrame, batch_id: int) -> None:
+    def __init__(self, spark: SparkSession, folder: str, work: str, trigger_ms: int = TRIGGER_MS):
+        self.spark = spark
+        self.folder = folder
+        self.trigger_ms = trigger_ms
+        self.checkpoint = os.path.join(work, "checkpoint")
+        self.out = os.path.join(work, "reports")
+        self.query = None
+        self.progress: list[tuple] = []
+
+    def _report(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         records = keep_valid(with_payload(batch.select(*ENVELOPE_COLUMNS)).dropDuplicates(RECORD_KEY)
                              .select(*READ_COLUMNS))
@@ -252,38 +257,35 @@ def live_monitor_report(spark: SparkSession, tables: str, trigger_ms: int = TRIG
         if not row["message_count"]:
             return
         elapsed = int((time.monotonic() - started) * 1000)
-        spark.createDataFrame(
-            [(batch_id, elapsed, trigger_ms, row["message_count"], row["f"]["raw"], row["f"]["message"],
+        self.spark.createDataFrame(
+            [(batch_id, elapsed, self.trigger_ms, row["message_count"], row["f"]["raw"], row["f"]["message"],
               row["f"]["uid"])],
             "batch_id bigint, processing_ms bigint, expected_ms bigint, message_count bigint, "
             "example_raw string, message bigint, uid string"
         ).withColumn("recovered_json", canonical_json(F.col("message"), F.col("uid"))).drop("message", "uid") \
-            .write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
-
-    query = (stream_folder(spark, landing).writeStream.foreachBatch(report)
-             .option("checkpointLocation", checkpoint).trigger(processingTime=f"{trigger_ms} milliseconds").start())
-    progress = []
-    try:
-        log = read_log(spark, tables).withColumn("_us", F.unix_micros("timestamp"))
-        cuts = log.approxQuantile("_us", [i / chunks for i in range(1, chunks)], 0.001)
-        bounds = [None, *cuts, None]
-        for lo, hi in zip(bounds, bounds[1:]):
-            part = log
-            if lo is not None:
-                part = part.where(F.col("_us") >= lo)
-            if hi is not None:
-                part = part.where(F.col("_us") < hi)
-            part.drop("_us").write.mode("append").parquet(landing)
-            query.processAllAvailable()
+            .write.mode("overwrite").parquet(os.path.join(self.out, f"batch_id={batch_id}"))
+
+    def start(self) -> "LiveMonitor":
+        os.makedirs(self.folder, exist_ok=True)
+        self.query = (stream_folder(self.spark, self.folder).writeStream.foreachBatch(self._report)
+                      .option("checkpointLocation", self.checkpoint)
+                      .trigger(processingTime=f"{self.trigger_ms} milliseconds").start())
+        return self
+
+    def catch_up(self) -> None:
+        """Wait until every file that has arrived is reported."""
+        self.query.processAllAvailable()
+
+    def stop(self) -> None:
         # Idle triggers repeat the last batch id with no input; only triggers that read rows count.
-        progress = [(p.batchId, int(p.durationMs.get("triggerExecution", 0)), p.numInputRows)
-                    for p in query.recentProgress if p.numInputRows > 0]
-    finally:
-        query.stop()
-    # Spark's own account of each trigger: wall time and rows read.
-    triggers = spark.createDataFrame(progress, "batch_id bigint, trigger_ms bigint, input_rows bigint")
-    return spark.read.parquet(out).withColumn("batch_id", F.col("batch_id").cast("bigint")) \
-        .join(triggers, "batch_id", "left")
+        self.progress = [(p.batchId, int(p.durationMs.get("triggerExecution", 0)), p.numInputRows)
+                         for p in self.query.recentProgress if p.numInputRows > 0]
+        self.query.stop()
+
+    def reports(self) -> DataFrame:
+        triggers = self.spark.createDataFrame(self.progress, "batch_id bigint, trigger_ms bigint, input_rows bigint")
+        return (self.spark.read.parquet(self.out).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+                .join(triggers, "batch_id", "left"))
 
 
 def console_reports(stream: DataFrame, window_ms: int = WINDOW_MS):
