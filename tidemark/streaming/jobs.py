@@ -18,7 +18,7 @@ from tidemark.operators.windows import FIRST_ORDER, first_of, report_columns, wi
 from tidemark.plans.ingest import summarise_ingest
 from tidemark.plans.messages import enrich
 from tidemark.plans.verdict_sql import report_sql, with_verdicts
-from tidemark.schemas import ENVELOPE_COLUMNS, RECORD_KEY, REPORT_COLUMNS
+from tidemark.schemas import ENVELOPE_COLUMNS, RECORD_KEY
 from tidemark.sinks.keyed_table import BATCH, KeyedTable, write_batch
 from tidemark.sinks.report_table import ReportTable
 from tidemark.sources.log_stream import stream_folder, stream_log, stream_table
