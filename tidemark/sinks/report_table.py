@@ -5,8 +5,8 @@ record together with the record's order key. The table is the merge of all
 runs: counts add up and the first record is the least by (timestamp, topic,
 partition, offset). A run is stored under its own name and replaces an earlier
 run of that name, so repeating a run leaves the table unchanged. Merging on
-read keeps a run's write independent of the table's size; :meth:`compact`
-rewrites the merged state as a single run when the runs pile up.
+read keeps a run's write independent of the table's size; a reader pays for the
+number of runs stored.
 """
 
 from __future__ import annotations
