@@ -81,10 +81,13 @@ def producer_run_segments(spark: SparkSession, tables: str, bucket_ms: int = MIN
                 .withColumn("_own", F.array_max(F.filter(F.coalesce("_starts", F.array().cast("array<timestamp>")),
                                                          lambda s: s <= F.col("timestamp"))))
                 .withColumn("run_start", F.coalesce("_own", "_carry")))
-    return (assigned.groupBy("topic", "run_start")
-            .agg(F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
-                 F.count(F.lit(1)).alias("records"), F.approx_count_distinct("uid", 0.01).alias("distinct_uids"),
-                 F.max("message").alias("max_message")))
+    per_uid = (assigned.groupBy("topic", "run_start", "uid")
+               .agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"),
+                    F.count(F.lit(1)).alias("n"), F.max("message").alias("top")))
+    return (per_uid.groupBy("topic", "run_start")
+            .agg(F.min("lo").alias("first_ts"), F.max("hi").alias("last_ts"),
+                 F.sum("n").cast("bigint").alias("records"), F.count(F.lit(1)).alias("distinct_uids"),
+                 F.max("top").alias("max_message")))
 
 
 # Reference statements in DuckDB SQL over the log table, for tests.
@@ -96,3 +99,11 @@ z AS (SELECT m AS window_start_ms, n AS messages, s1 / 60 AS baseline_mean, sqrt
       FROM b WHERE 60 * s2 - s1 * s1 > 0)
 SELECT *, (messages - baseline_mean) / baseline_std AS z FROM z
 WHERE abs((messages - baseline_mean) / baseline_std) > 3""")
+
+PRODUCER_RUN_SEGMENTS_SQL = with_verdicts("""
+, v AS (SELECT * FROM verdicts WHERE reason IS NULL),
+s AS (SELECT DISTINCT topic, "timestamp" AS run_start FROM v WHERE message = 1),
+a AS (SELECT v.*, s.run_start FROM v ASOF LEFT JOIN s ON v.topic = s.topic AND v."timestamp" >= s.run_start)
+SELECT topic, run_start, min("timestamp") AS first_ts, max("timestamp") AS last_ts, count(*) AS records,
+       count(DISTINCT uid) AS distinct_uids, max(message) AS max_message
+FROM a GROUP BY topic, run_start""")
