@@ -57,3 +57,11 @@ def test_validation_quarantines_invalid_records(spark, sf0001, work):
     held = spark.read.parquet(os.path.join(work, "q"))
     assert held.count() == verdicts.where("NOT valid").count() > 0
     assert held.columns == ["key", "value", "topic", "partition", "offset", "timestamp", "reason"]
+
+
+def test_strict_job_returns_enriched_rows_for_a_clean_log(spark, work):
+    from tests.logfiles import record, write_tables
+    clean = write_tables(os.path.join(work, "clean"), [record(i, i, "u%d" % (i % 3)) for i in range(50)])
+    rows = messages.validate_strict(spark, clean)
+    assert rows.count() == 50
+    assert sorted(rows.columns) == sorted(["topic", "partition", "offset", "raw", "msg", "seen_at", "score"])
