@@ -136,10 +136,11 @@ def keep_valid(df: DataFrame, reason: str = "reason") -> DataFrame:
 
     The test runs inside a generator rather than a ``filter``: Catalyst pushes a
     filter below the projection that parses the payload and would then repeat
-    the JSON parse for every row.
+    the parse for every row. A row becomes an array of itself when valid and a
+    null array otherwise, which yields no row.
     """
     row = F.struct(*[F.col(c) for c in df.columns])
-    return df.select(F.inline(F.filter(F.array(row), lambda r: r[reason].isNull())))
+    return df.select(F.inline(F.when(F.col(reason).isNull(), F.array(row))))
 
 
 def lead_byte_score(uid: Column, factor: int | Column = SCORE_FACTOR) -> Column:
