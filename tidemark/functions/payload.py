@@ -131,6 +131,11 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
             .drop("_tm_text", "_tm_utf8", "_tm_fast", "_tm_parsed", "_tm_other"))
 
 
+def is_valid(reason: str = "reason") -> Column:
+    """True for rows whose payload verdict is valid."""
+    return F.col(reason).isNull()
+
+
 def keep_valid(df: DataFrame, reason: str = "reason") -> DataFrame:
     """Rows whose ``reason`` is null.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import WINDOW_MS
-from tidemark.functions.payload import with_payload
+from tidemark.functions.payload import is_valid, with_payload
 from tidemark.functions.timebuckets import HOUR_MS, MINUTE_MS, bucket_start_ms
 from tidemark.operators.records import read_records, valid_records, with_copies
 from tidemark.operators.sequences import DEFAULT_BLOCK, offset_block, with_previous, with_running_max_before
@@ -16,10 +16,6 @@ from tidemark.sources.tables import read_log
 KEY = ["topic", "partition", "offset"]
 
 
-def is_valid():
-    """True for rows whose payload verdict is valid."""
-    return F.col("reason").isNull()
-
 # The "no timestamp" marker: one millisecond before the epoch.
 NO_TIMESTAMP_MICROS = -1000
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import WINDOW_MS
+from tidemark.functions.payload import is_valid
 from tidemark.functions.report_text import render_report
 from tidemark.functions.timebuckets import HOUR_MS, bucket_start_ms, epoch_ms
 from tidemark.operators.records import READ_COLUMNS, read_records, valid_records
@@ -14,13 +15,6 @@ from tidemark.plans.verdict_sql import bucket_sql, ms_sql, report_sql, with_verd
 from tidemark.sources.tables import read_log
 
 
-
-def is_valid():
-    """True for rows whose payload verdict is valid."""
-    return F.col("reason").isNull()
-
-
-
 def window_report(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS) -> DataFrame:
     """Per window with a valid record: count, and the first message's text, JSON, score and age."""
     records = read_records(read_log(spark, tables), READ_COLUMNS)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import TRIGGER_MS, WINDOW_MS, job_dir
-from tidemark.functions.payload import canonical_json, keep_valid, with_payload
+from tidemark.functions.payload import canonical_json, is_valid, keep_valid, with_payload
 from tidemark.functions.report_text import render_report
 from tidemark.functions.timebuckets import bucket_start_ms
 from tidemark.operators.commits import COMMIT_ORDER, POSITION_KEY
@@ -26,13 +26,6 @@ from tidemark.streaming.dedupe import drop_redelivered
 from tidemark.streaming.runner import paths, run_available
 
 
-
-def is_valid():
-    """True for rows whose payload verdict is valid."""
-    return F.col("reason").isNull()
-
-
-
 def distinct_stream(stream: DataFrame) -> DataFrame:
     """Records of a log stream with their verdict, each (topic, partition, offset) once, however late its copy.
 
