@@ -28,6 +28,9 @@ from tidemark.sources.tables import read_log
 ATTEMPTS_PER_ROUND = 4
 # Pools up to this size are broadcast to the generator tasks.
 BROADCAST_POOL_LIMIT = 1_000_000
+# Messages per generator task. Each task's rows are sorted by partition and
+# offset for the write, so a task's share is fixed: a larger n gives more tasks.
+MESSAGES_PER_TASK = 1 << 20
 DEFAULT_START = "2026-05-04 00:00:00"
 DEFAULT_RATE = 100_000
 
@@ -81,7 +84,9 @@ def messages(spark: SparkSession, tables: str, n: int = MESSAGE_BOUND, pool_size
     pool = uid_pool(spark, tables, pool_size, seed)
     if pool_size <= BROADCAST_POOL_LIMIT:
         pool = F.broadcast(pool)
-    numbers = spark.range(1, max(n, 1)).select(F.col("id").alias("message"))
+    count = max(n, 1) - 1
+    tasks = max(spark.sparkContext.defaultParallelism, -(-count // MESSAGES_PER_TASK), 1)
+    numbers = spark.range(1, count + 1, 1, tasks).select(F.col("id").alias("message"))
     drawn = numbers.withColumn("idx", uniform_index(F.lit(seed), F.col("message"), pool_size))
     return drawn.join(pool, "idx").select("message", "uid")
 
