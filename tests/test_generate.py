@@ -58,3 +58,12 @@ def test_publishing_stores_its_progress(spark, sf0001, work):
     generate.generate_and_publish(spark, sf0001, n=25_001, path=path, step=10_000)
     progress = sorted(tuple(r) for r in spark.read.parquet(path + "_progress").collect())
     assert progress == [("progress", 10_000), ("progress", 20_000), ("total", 25_000)]
+
+
+def test_task_share_is_bounded(spark, sf0001, monkeypatch):
+    # A small bound stands in for the production one: 100,000 messages need 25 tasks of 4,096 at most.
+    monkeypatch.setattr(generate, "MESSAGES_PER_TASK", 4_096)
+    rows = generate.generate_messages(spark, sf0001, n=100_001)
+    sizes = rows.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count"), F.sum("count")).first()
+    assert sizes[0] <= 4_096 and sizes[1] == 100_000
+    assert rows.agg(F.countDistinct("message")).first()[0] == 100_000
