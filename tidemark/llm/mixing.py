@@ -6,7 +6,10 @@ stays whole. Two documents with fractions a and b meet, and one gives to the oth
 of them holds 0 or 1 and is decided; the other goes on to meet the next. Groups of about ``GROUP`` documents of one
 source and similar size do this side by side, each leaving one undecided document; these meet in groups of the
 next level, and so on up a tree. So a source takes almost exactly the expected number of documents in every
-range of sizes, and its words come near the target, which independent draws don't achieve.
+range of sizes, which independent draws don't achieve.
+
+Still, one very long document more or less can move a small source far from its target. So long documents, those
+whose size squared exceeds their source's, are rounded first; the others then share what is left of the target.
 
 All random choices are hashes of doc_ids, so a rerun takes the same documents.
 
@@ -73,8 +76,8 @@ def _meet(group: Column) -> Column:
     return F.aggregate(F.slice(group, 2, F.greatest(F.size(group) - 1, F.lit(0))), first, step)
 
 
-def round_fractions(docs: DataFrame, group: int = GROUP) -> DataFrame:
-    """Add ``taken``, 0 or 1, to rows (doc_id, size, source, fraction), keeping sums of fractions within a source."""
+def round_copies(docs: DataFrame, group: int = GROUP) -> DataFrame:
+    """Round the expected ``copies`` of rows (doc_id, size, source, copies) down or up, keeping sums within a source."""
     spark = docs.sparkSession
     # Half-octaves of size; a source has some dozens, each with groups of its own, numbered through in order of size.
     docs = docs.withColumn("_class", F.floor(2 * F.log2(F.col("size") + 1)).cast("int"))
@@ -83,7 +86,8 @@ def round_fractions(docs: DataFrame, group: int = GROUP) -> DataFrame:
     classes = stored(spark, classes.withColumn("_before", F.coalesce(F.sum("_groups").over(before), F.lit(0))), "mix_classes")
     left = classes.agg(F.max(F.col("_before") + F.col("_groups"))).first()[0] or 0
     same = docs["source"].eqNullSafe(classes["source"]) & (docs["_class"] == classes["_class"])
-    document = F.struct("size", "doc_id", "fraction", F.lit(0).alias("taken"))
+    document = F.struct("size", "doc_id", F.floor("copies").alias("whole"), (F.col("copies") % 1).alias("fraction"),
+                        F.lit(0).alias("taken"))
     level = docs.join(classes, same).select(
         docs["source"], (F.col("_before") + F.pmod(F.xxhash64("doc_id", F.lit("group")), "_groups")).alias("_group"),
         document.alias("_doc"))
@@ -99,7 +103,13 @@ def round_fractions(docs: DataFrame, group: int = GROUP) -> DataFrame:
         left = -(-left // group)
     draw = F.xxhash64("_doc.doc_id", F.lit("last")).bitwiseAND(F.lit((1 << 52) - 1)) / F.lit(float(1 << 52))
     last = level.select("source", F.col("_doc").withField("taken", (draw < F.col("_doc.fraction")).cast("int")).alias("_doc"))
-    return decided.union(last).select("source", "_doc.doc_id", "_doc.size", "_doc.taken")
+    return decided.union(last).select("source", "_doc.doc_id", "_doc.size",
+                                      (F.col("_doc.whole") + F.col("_doc.taken")).cast("int").alias("copies"))
+
+
+def _expected(words: Column, size: Column, most_copies: int) -> Column:
+    """Copies of each document that take so many words from documents of this size in all."""
+    return F.when(size > 0, F.greatest(F.least(words / size, F.lit(float(most_copies))), F.lit(0.0))).otherwise(0.0)
 
 
 def plan_mix(docs: DataFrame, most_copies: int = MOST_COPIES, group: int = GROUP) -> DataFrame:
@@ -108,13 +118,21 @@ def plan_mix(docs: DataFrame, most_copies: int = MOST_COPIES, group: int = GROUP
     sizes = stored(spark, docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
                                       .cast("long").alias("size")), "mix_sizes")
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), most_copies)
-    copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    targets = stored(spark, targets.withColumn("_copies", F.least(copies, F.lit(float(most_copies)))), "mix_targets")
-    each = sizes.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    rounded = round_fractions(each.select("source", "doc_id", "size", (F.col("_copies") % 1).alias("fraction")), group)
-    count = (F.floor("_copies") + F.col("taken")).cast("int")
-    return rounded.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))) \
-        .select("doc_id", "size", "source_size", "target", count.alias("copies"), (count * F.col("size")).alias("taken"))
+    targets = stored(spark, targets.withColumnRenamed("source", "_source"), "mix_targets")
+    own_target = F.col("source").eqNullSafe(F.col("_source"))
+    each = sizes.join(targets, own_target).withColumn("long", F.col("size") * F.col("size") > F.col("source_size"))
+
+    copies = _expected(F.col("target"), F.col("source_size"), most_copies)
+    long = stored(spark, round_copies(each.where("long").select("source", "doc_id", "size", copies.alias("copies")), group),
+                  "mix_long")
+    used = long.groupBy(F.col("source").alias("_from")).agg(F.sum("size").alias("_size"), F.sum(F.col("size") * F.col("copies")).alias("_words"))
+    left = targets.join(used, F.col("_source").eqNullSafe(F.col("_from")), "left").select(
+        "_source", _expected(F.col("target") - F.coalesce("_words", F.lit(0)),
+                             F.col("source_size") - F.coalesce("_size", F.lit(0)), most_copies).alias("copies"))
+    short = each.where("not long").drop("_source").join(stored(spark, left, "mix_left"), own_target)
+    rounded = long.union(round_copies(short.select("source", "doc_id", "size", "copies"), group))
+    return rounded.join(targets, own_target).select(
+        "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
