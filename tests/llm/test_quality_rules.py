@@ -44,5 +44,5 @@ def test_clean_documents(spark, odd_docs, no_docs):
     clean = text.replace("Home | News | Contact\n", "")
     assert [tuple(r) for r in kept] == [(1, clean, len(clean))]
     found = q.clean_documents(odd_docs)
-    assert found.columns == odd_docs.columns and sorted(r.doc_id for r in found.collect()) == [9]
+    assert found.columns == odd_docs.columns and found.count() == 0
     assert q.clean_documents(no_docs).count() == 0

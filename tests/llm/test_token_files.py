@@ -30,10 +30,10 @@ def test_outliers_stay_out_of_the_width():
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.text(max_size=60))
+@given(st.one_of(st.text(max_size=60), st.text("aZé \u0301ſİक़'s", max_size=60)))
 def test_words_encode_like_whole_texts(text):
     encoder = tf._encoder(VOCABULARY)
-    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_files_hold_every_document_in_order(odd_docs, no_docs):

@@ -11,7 +11,8 @@ are outliers: the document's exception list holds their positions and ids. Colum
 * ``packed``: per block four words of 32 bits for each bit of width; value i takes the bits from i * width on
 * ``exception_at``, ``exception_ids``: 32-bit integers
 
-All numbers are little-endian. Several documents are packed at once, about ``CHUNK_IDS`` ids at a time.
+All numbers are little-endian. Several documents are encoded and packed at once, about ``CHUNK_CHARS``
+characters at a time, and unpacked about ``CHUNK_IDS`` ids at a time.
 
 Defined results: a null or empty text has only the end id. Rows that repeat a ``doc_id`` are each written, side by
 side. Other columns are ignored. An empty table gives an empty file set.
@@ -30,11 +31,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import job_dir
-from tidemark.llm.tables import read_table
+from tidemark.llm.tables import read_table, stored
 
 BLOCK = 128
 PERCENTILE = 90
 CHUNK_IDS = 1 << 20
+CHUNK_CHARS = 1 << 21
 # Words whose ids a worker process keeps; beyond it the process starts anew.
 KNOWN_WORDS = 600_000
 VOCABULARY = "word_bpe_49k.json"
@@ -56,29 +58,41 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known_words = known_words
         self.known: dict[bytes, bytes] = {}
+        names = self.tokenizer.get_vocab()
+        self.is_end = np.zeros(max(names.values()) + 1, bool)
+        self.is_end[[i for name, i in names.items() if name.endswith("</w>")]] = True
+
+    def _ends(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many there are up to the end of each."""
+        if all(map(str.isalpha, words)):
+            # A run of letters gives one word-end id, so the words can pass as one text, which takes half the time.
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.is_end[ids]) + 1
+            if len(ends) == len(words):
+                return ids, ends
+        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoded.ids, "<u4"), np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(words)), "right")
 
     def _learn(self, words: list[bytes]) -> None:
-        for i in range(0, len(words), 50_000):
-            part = words[i:i + 50_000]
-            encoded = self.tokenizer.encode([w.decode("utf-8", "replace") for w in part], is_pretokenized=True,
-                                            add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
-            ends = 4 * np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(part)), side="right")
-            start = 0
-            for word, end in zip(part, ends.tolist()):
-                self.known[word] = ids[start:end]
-                start = end
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of the text as little-endian 32-bit integers."""
-        words = (text or "").encode("utf-8", "replace").split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > self.known_words:
-                self.known.clear()
-            self._learn([w for w in dict.fromkeys(words) if w not in self.known])
-            return b"".join(map(self.known.__getitem__, words))
+        pairs = [(w, w.decode("utf-8")) for w in words]
+        for letters in (True, False):
+            own = [p for p in pairs if p[1].isalpha() == letters]
+            for i in range(0, len(own), 10_000):
+                part = own[i:i + 10_000]
+                ids, ends = self._ends([text for _, text in part])
+                ids, start = ids.tobytes(), 0
+                for (word, _), end in zip(part, (4 * ends).tolist()):
+                    self.known[word] = ids[start:end]
+                    start = end
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        texts = [(t or "").encode("utf-8", "replace").split() for t in texts]
+        words = set().union(*texts)
+        if len(self.known) + len(words) > self.known_words:
+            self.known.clear()
+        self._learn(list(words.difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, t)) for t in texts]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -198,6 +212,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
 
         def rows(doc_ids, texts):
             nonlocal before
+            texts = [ids + end for ids in encoder.encode(texts)]
             lengths = np.array([len(t) // 4 for t in texts], np.int64)
             packed = pack(np.frombuffer(b"".join(texts), "<u4"), lengths)
             befores = (before + np.cumsum(lengths) - lengths).tolist()
@@ -211,9 +226,9 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
             doc_ids, texts, held = [], [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 doc_ids.append(doc_id)
-                texts.append(encoder.encode(text.as_py()) + end)
-                held += len(texts[-1]) // 4
-                if held >= CHUNK_IDS:
+                texts.append(text.as_py())
+                held += len(texts[-1] or "")
+                if held >= CHUNK_CHARS:
                     yield rows(doc_ids, texts)
                     doc_ids, texts, held = [], [], 0
             if doc_ids:
@@ -228,7 +243,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.schema(SCHEMA).parquet(path)
     totals = files.groupBy("segment").agg(F.sum("n_tokens").alias("held"))
     earlier = Window.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select("segment", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("_segment_start"))
+    totals = stored(spark, totals.select("segment", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("_segment_start")),
+                    "token_segments")
     return files.join(totals, "segment").withColumn("start", F.col("_segment_start") + F.col("before")) \
         .drop("_segment_start")
 
