@@ -39,6 +39,7 @@ CHUNK_IDS = 1 << 20
 CHUNK_CHARS = 1 << 21
 # Words whose ids a worker process keeps; beyond it the process starts anew.
 KNOWN_WORDS = 600_000
+MARKS = frozenset((b".", b",", b":", b";", b"!", b"?"))
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 
@@ -74,6 +75,14 @@ class WordEncoder:
         return np.array(encoded.ids, "<u4"), np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(words)), "right")
 
     def _learn(self, words: list[bytes]) -> None:
+        # Letters and one mark after them never share an id, so such words are put together from their parts.
+        marked = [w for w in words if w[-1:] in MARKS and w[:-1].decode("utf-8").isalpha()]
+        parts = {w[:-1] for w in marked} | {w[-1:] for w in marked}
+        self._encode_words(list(set(words).difference(marked).union(parts.difference(self.known))))
+        for w in marked:
+            self.known[w] = self.known[w[:-1]] + self.known[w[-1:]]
+
+    def _encode_words(self, words: list[bytes]) -> None:
         pairs = [(w, w.decode("utf-8")) for w in words]
         for letters in (True, False):
             own = [p for p in pairs if p[1].isalpha() == letters]
