@@ -143,5 +143,6 @@ def document_mix(spark: SparkSession, tables: str) -> DataFrame:
 def mix(docs: DataFrame, **parameters) -> DataFrame:
     """The mixed documents with all their columns: each row as often as the plan takes it."""
     copies = plan_mix(docs, **parameters).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(stored(docs.sparkSession, copies, "mix_copies"), "doc_id") \
+    # About as many rows as documents: never a table to broadcast, however few there are.
+    return docs.join(stored(docs.sparkSession, copies, "mix_copies").hint("merge"), "doc_id") \
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
