@@ -19,8 +19,9 @@ and null for a valid payload.
 
 The JSON parse runs once per row, inside :func:`with_payload`; everything else
 reads its result. Spark's JSON reader stops after the first value, so the text
-is parsed as the single element of a JSON array: anything after the object then
-makes the array itself malformed.
+is parsed as the first element of a JSON array whose second and last element
+holds the text's hash: only if that is found there did the reader get through
+the whole text, and the text was a single value.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ REASONS = [NULL_VALUE, BAD_ENCODING, EMPTY, MALFORMED, MISSING_UID]
 # value as its JSON text. ``message`` is then checked as an integer (7 and "7"
 # alike). A ``uid`` whose text could be a boolean, object or array is parsed a
 # second time as a variant, only on those rows, to learn its JSON type.
-_WRAPPED_SCHEMA = "array<struct<message: string, uid: string>>"
+_WRAPPED_SCHEMA = "array<struct<message: string, uid: string, end: string>>"
 _UID_TYPE_SCHEMA = "array<struct<uid: variant>>"
 _JSON_OPTIONS = {
     "allowUnquotedFieldNames": "true",
@@ -50,16 +51,12 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "mode": "PERMISSIVE",
 }
-# JSON string literals in either quote style, matched without backtracking.
-_STRING_LITERALS = r""""[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'"""
-# Innermost pair of square brackets.
-_INNER_BRACKETS = r"\[[^\[\]]*\]"
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"^-?[0-9]+\z"
 # The producer's own forms, spaced or compact: an integer that fits 64 bits and
 # a uid free of quotes, backslashes and control characters, so that the text
 # between the quotes is the uid itself. Such payloads are read with string
 # functions; any other text goes through the JSON parser.
-_PRODUCER_FORM = r'^\{"message": ?-?(?:0|[1-9][0-9]{0,17}), ?"uid":"[^"\\\x00-\x1f]*"\}$'
+_PRODUCER_FORM = r'^\{"message": ?-?(?:0|[1-9][0-9]{0,17}), ?"uid":"[^"\\\x00-\x1f]*"\}\z'
 
 
 def payload_text(value: Column) -> Column:
@@ -67,19 +64,6 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def _closes_early(text: Column) -> Column:
-    """True when a ``]`` outside any string has no ``[`` before it.
-
-    Such a bracket would close the array the payload is wrapped in, and the
-    JSON reader would then ignore what follows. Only payloads holding a ``]``
-    pay for this check; nested arrays in ignored members up to four deep pass.
-    """
-    skeleton = F.regexp_replace(text, _STRING_LITERALS, "")
-    for _ in range(4):
-        skeleton = F.regexp_replace(skeleton, _INNER_BRACKETS, "")
-    return F.when(F.instr(text, "]") == 0, F.lit(False)).otherwise(F.instr(skeleton, "]") > 0)
-
-
 def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``raw``, ``reason``, ``message`` and ``uid`` read from the column ``value``.
 
@@ -95,12 +79,14 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
             .withColumn("_tm_utf8", F.is_valid_utf8(text))
             .withColumn("_tm_fast", F.col("_tm_utf8") & text.rlike(_PRODUCER_FORM)))
     slow = F.col("_tm_utf8") & ~F.col("_tm_fast")
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"'), F.md5(text), F.lit('"}]'))
     parsed = F.when(slow, F.from_json(wrapped, _WRAPPED_SCHEMA, _JSON_OPTIONS))
     parsed_uid = F.get(parsed, 0)["uid"]
     maybe_other = parsed_uid.isin("true", "false") | parsed_uid.startswith("{") | parsed_uid.startswith("[")
     uid_type = F.schema_of_variant(F.get(F.from_json(wrapped, _UID_TYPE_SCHEMA, _JSON_OPTIONS), 0)["uid"])
-    other = F.when(maybe_other, (uid_type == "BOOLEAN") | uid_type.startswith("OBJECT") | uid_type.startswith("ARRAY"))
+    # A value that can't be read as a variant, such as an object that repeats a name, is no string or number either.
+    other = F.when(maybe_other, F.coalesce((uid_type == "BOOLEAN") | uid_type.startswith("OBJECT")
+                                           | uid_type.startswith("ARRAY"), F.lit(True)))
     # Both parses in one projection, which Spark leaves outside generated code.
     step = step.withColumns({"_tm_parsed": parsed, "_tm_other": other})
     member = F.get(F.col("_tm_parsed"), 0)
@@ -116,10 +102,10 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
         .when(~F.col("_tm_utf8"), F.lit(BAD_ENCODING))
         .when(fast, F.lit(None).cast("string"))
         .when(text.rlike(r"^\s*$"), F.lit(EMPTY))
-        .when(F.coalesce(F.size("_tm_parsed") != 1, F.lit(True)) | member.isNull()
+        .when(F.coalesce(F.size("_tm_parsed") != 2, F.lit(True)) | member.isNull()
+              | ~F.get(F.col("_tm_parsed"), 1)["end"].eqNullSafe(F.md5(text))
               | (message_text.isNotNull() & message.isNull())
-              | F.coalesce(F.col("_tm_other"), F.lit(False))
-              | _closes_early(text), F.lit(MALFORMED))
+              | F.coalesce(F.col("_tm_other"), F.lit(False)), F.lit(MALFORMED))
         .when(uid_text.isNull(), F.lit(MISSING_UID))
     )
     readable = F.col("reason").isNull() | (F.col("reason") == MISSING_UID)

@@ -46,7 +46,7 @@ def report_lines(text: Column) -> Column:
 def labelled_value(lines: Column, label: str) -> Column:
     """Text after ``label`` on the first line that starts with it; null if none does."""
     hits = F.filter(lines, lambda line: line.startswith(label))
-    return F.substring(F.try_element_at(hits, F.lit(1)), len(label) + 1, 1 << 30)
+    return F.substr(F.try_element_at(hits, F.lit(1)), F.lit(len(label) + 1))
 
 
 def labelled_integer(lines: Column, label: str) -> Column:

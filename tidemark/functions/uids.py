@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 _UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 _UUID_ANY_CASE = "(?i)" + _UUID
-_LOWER_UUID = f"^{_UUID}$"
-_ANY_CASE_UUID = f"^{_UUID_ANY_CASE}$"
-_WHITE = r"^\s+|\s+$"
+_LOWER_UUID = rf"^{_UUID}\z"
+_ANY_CASE_UUID = rf"^{_UUID_ANY_CASE}\z"
+_WHITE = r"^\s+|\s+\z"
 
 # Shape classes, in the order they are tested.
 SHAPES = ["uuid", "uuid_upper", "padded", "empty", "other"]

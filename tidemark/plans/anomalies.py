@@ -15,6 +15,10 @@ from tidemark.sources.tables import read_log
 KEY = ["topic", "partition", "offset"]
 
 
+# Squares of counts outgrow 64 bits in a busy minute.
+_EXACT = "decimal(18,0)"
+
+
 def rate_anomaly_minutes(spark: SparkSession, tables: str, history: int = 60, threshold: float = 3.0) -> DataFrame:
     """Minutes whose valid-message count is more than ``threshold`` deviations from the previous ``history`` minutes.
 
@@ -28,9 +32,9 @@ def rate_anomaly_minutes(spark: SparkSession, tables: str, history: int = 60, th
     ahead = F.explode(F.sequence(F.lit(1), F.lit(history)))
     spread = (counts.select(ahead.alias("k"), "window_start_ms", "messages")
               .groupBy((F.col("window_start_ms") + F.col("k") * MINUTE_MS).alias("window_start_ms"))
-              .agg(F.sum("messages").alias("s1"), F.sum(F.col("messages") * F.col("messages")).alias("s2")))
+              .agg(F.sum("messages").alias("s1"), F.sum(F.col("messages").cast(_EXACT) * F.col("messages").cast(_EXACT)).alias("s2")))
     # Population variance from integer sums: (h*s2 - s1^2) / h^2, exact until the final division.
-    scaled_var = F.col("s2") * history - F.col("s1") * F.col("s1")
+    scaled_var = F.col("s2") * history - F.col("s1").cast(_EXACT) * F.col("s1").cast(_EXACT)
     mean = F.col("s1") / F.lit(float(history))
     std = F.sqrt(scaled_var.cast("double")) / F.lit(float(history))
     return (counts.join(spread, "window_start_ms")

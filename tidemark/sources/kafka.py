@@ -21,8 +21,7 @@ def source_options(servers: str, topics: list[str], starting: str = "latest",
     JSON map of per-partition offsets (a resume from committed positions).
     ``max_offsets_per_trigger`` caps the records of one micro-batch.
     """
-    opts = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": starting,
-            "failOnDataLoss": "false"}
+    opts = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": starting}
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     if group_id:

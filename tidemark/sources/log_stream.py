@@ -1,7 +1,7 @@
 """Streaming readers of a log folder, and the Kafka options of the same reads.
 
 A log folder is read with Spark's file source and the declared envelope schema,
-one file per micro-batch by default. A single table file is read through its
+all files that are there in one micro-batch unless a number is given. A single table file is read through its
 folder with a file-name filter, because the file source reads folders.
 """
 
@@ -15,7 +15,7 @@ from tidemark.config import use_utc
 from tidemark.schemas import ENVELOPE, TABLE_SCHEMAS
 
 
-def stream_folder(spark: SparkSession, path: str, schema=ENVELOPE, max_files_per_trigger: int | None = 1,
+def stream_folder(spark: SparkSession, path: str, schema=ENVELOPE, max_files_per_trigger: int | None = None,
                   file_glob: str | None = None) -> DataFrame:
     use_utc(spark)
     reader = spark.readStream.schema(schema)
@@ -26,13 +26,20 @@ def stream_folder(spark: SparkSession, path: str, schema=ENVELOPE, max_files_per
     return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, tables: str, name: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system it lies in."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(at) and files.getFileStatus(at).isDirectory()
+
+
+def stream_table(spark: SparkSession, tables: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the table ``name`` of a tables folder (a ``<name>.parquet`` file or folder)."""
     path = os.path.join(tables, f"{name}.parquet")
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return stream_folder(spark, path, TABLE_SCHEMAS[name], max_files_per_trigger)
     return stream_folder(spark, tables, TABLE_SCHEMAS[name], max_files_per_trigger, file_glob=f"{name}.parquet")
 
 
-def stream_log(spark: SparkSession, tables: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_log(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return stream_table(spark, tables, "log_records", max_files_per_trigger)

@@ -48,6 +48,9 @@ def _first_unseen(block_bits: int):
 
 def drop_redelivered(stream: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """``stream`` without rows whose (topic, partition, offset) came before, in this or any earlier batch."""
-    keyed = stream.withColumn("_blk", F.shiftright(F.col("offset"), block_bits))
-    return keyed.groupBy("topic", "partition", "_blk").applyInPandasWithState(
-        _first_unseen(block_bits), stream.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
+    # Timestamps pass as microseconds: pandas holds none after the year 2262.
+    plain = stream.withColumns({c: F.unix_micros(c) for c, kind in stream.dtypes if kind == "timestamp"})
+    keyed = plain.withColumn("_blk", F.shiftright(F.col("offset"), block_bits))
+    fresh = keyed.groupBy("topic", "partition", "_blk").applyInPandasWithState(
+        _first_unseen(block_bits), plain.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
+    return fresh.withColumns({c: F.timestamp_micros(c) for c, kind in stream.dtypes if kind == "timestamp"})

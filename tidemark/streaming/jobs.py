@@ -26,6 +26,10 @@ from tidemark.streaming.dedupe import drop_redelivered
 from tidemark.streaming.runner import paths, run_available
 
 
+# Some producers' clocks run six hours ahead; the watermark of the append report must not pass windows still filling.
+APPEND_DELAY = "7 hours"
+
+
 def distinct_stream(stream: DataFrame) -> DataFrame:
     """Records of a log stream with their verdict, each (topic, partition, offset) once, however late its copy.
 
@@ -78,7 +82,7 @@ def stream_window_report_by_uid(spark: SparkSession, tables: str, window_ms: int
 
 
 def append_report(stream: DataFrame, out: str, checkpoint: str, window_ms: int = WINDOW_MS,
-                  delay: str = "10 minutes") -> None:
+                  delay: str = APPEND_DELAY) -> None:
     """Append one report row per window to ``out`` once the watermark (``delay`` behind the newest record) passes it.
 
     Copies are recognised by (topic, partition, offset, timestamp), so the
@@ -99,7 +103,7 @@ def append_report(stream: DataFrame, out: str, checkpoint: str, window_ms: int =
 
 
 def stream_window_report_append(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS,
-                                delay: str = "10 minutes", work: str | None = None) -> DataFrame:
+                                delay: str = APPEND_DELAY, work: str | None = None) -> DataFrame:
     """Stream the log with a watermark and append each window's report once the window closes."""
     checkpoint, out = paths(work or job_dir(spark, "stream_window_report_append"))
     append_report(stream_log(spark, tables), out, checkpoint, window_ms, delay)
@@ -198,7 +202,7 @@ def stream_window_counts(stream: DataFrame, callback, checkpoint: str, counts_pa
                 .groupBy(bucket_start_ms(F.col("timestamp"), window_ms).alias("window_start_ms"))
                 .agg(F.count(F.lit(1)).alias("n")))
         counts.upsert(mine, batch_id)
-        stored = spark_of(batch).read.parquet(counts_path).where(F.col(BATCH) <= batch_id)
+        stored = spark_of(batch).read.schema(f"window_start_ms bigint, n bigint, {BATCH} bigint").parquet(counts_path).where(F.col(BATCH) <= batch_id)
         touched = stored.where(F.col(BATCH) == batch_id).select("window_start_ms")
         totals = (stored.join(touched, "window_start_ms", "left_semi").groupBy("window_start_ms")
                   .agg(F.sum("n").cast("bigint").alias("message_count")))
