@@ -52,12 +52,12 @@ def test_stream_equals_batch_and_restart_adds_new_windows(spark, work):
 def test_append_mode_drops_rows_behind_the_watermark(spark, work):
     log, out, cp = (os.path.join(work, n) for n in ("log", "out", "cp"))
     _deliver(log, 3)
-    append_report(stream_folder(spark, log), out, cp, delay="0 seconds")
+    append_report(stream_folder(spark, log, max_files_per_trigger=1), out, cp, delay="0 seconds")
     assert _summary(spark.read.parquet(out)) == [(0, 3, 0), (10, 1, 2)]
-    append_report(stream_folder(spark, log), out, cp, delay="0 seconds")
+    append_report(stream_folder(spark, log, max_files_per_trigger=1), out, cp, delay="0 seconds")
     assert _summary(spark.read.parquet(out)) == [(0, 3, 0), (10, 1, 2)]
     _deliver(log, 4)
-    append_report(stream_folder(spark, log), out, cp, delay="0 seconds")
+    append_report(stream_folder(spark, log, max_files_per_trigger=1), out, cp, delay="0 seconds")
     assert _summary(spark.read.parquet(out)) == [(0, 3, 0), (10, 1, 2), (30, 2, 4)]
 
 
