@@ -1,8 +1,8 @@
 """Token counts of documents under a unigram vocabulary: one forward pass over a trie of distinct words.
 
 A unigram tokenizer splits a word into the pieces with the greatest total log-probability. The best score of a
-prefix doesn't depend on what follows, so words that share a prefix share its scores. The distinct words of a batch
-of documents form a trie; walking it depth first, each node gets the best score of its prefix and the number of
+prefix doesn't depend on what follows, so words that share a prefix share its scores. The distinct words of some
+hundred documents form a trie; walking it depth first, each node gets the best score of its prefix and the number of
 pieces behind it, once, however many words pass through it. The counts at terminal nodes are stored and added up
 for the documents. Words in sorted order visit the nodes of their trie depth first, so the trie itself takes no
 memory beyond the path to the current node.
@@ -31,7 +31,9 @@ VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
 BYTE_RANK_FACTOR = 10
 # Counts that a worker process keeps between batches.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
+# Texts whose words share a trie.
+TEXTS = 1_000
 
 
 def read_scores(path: str) -> dict[str, float]:
@@ -99,8 +101,12 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     def counts(texts: pd.Series) -> pd.DataFrame:
         if path not in _COUNTERS:
             _COUNTERS[path] = TrieCounter(read_scores(path))
-        words = [(t or "").split() for t in texts]
-        return pd.DataFrame({"n_words": list(map(len, words)), "n_tokens": _COUNTERS[path].count(words)}, dtype="int64")
+        n_words, n_tokens = [], []
+        for i in range(0, len(texts), TEXTS):
+            words = [(t or "").split() for t in texts[i:i + TEXTS]]
+            n_words += map(len, words)
+            n_tokens += _COUNTERS[path].count(words)
+        return pd.DataFrame({"n_words": n_words, "n_tokens": n_tokens}, dtype="int64")
 
     return docs.select("doc_id", counts.asNondeterministic()("text").alias("counts")).select("doc_id", "counts.*")
 
