@@ -60,7 +60,11 @@ class TrieCounter:
         path, best, count = "", [0.0], [0]
         for word in sorted(words):
             text = SPACE + word
-            shared = len(os.path.commonprefix((path, text)))
+            shared = 0
+            for a, b in zip(path, text):
+                if a != b:
+                    break
+                shared += 1
             del best[shared + 1:], count[shared + 1:]
             for end in range(shared + 1, len(text) + 1):
                 n_bytes = len(text[end - 1].encode("utf-8", "surrogatepass"))
