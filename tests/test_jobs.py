@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import duck_rows
-from tidemark.plans import ingest, log_health, messages
+from tidemark.plans import anomalies, ingest, log_health, messages
 from tidemark.plans.verdict_sql import with_verdicts
 
 
@@ -37,6 +37,33 @@ def test_resume_continues_after_its_own_commit(spark, sf0001, work):
     assert ingest.source_resume(spark, sf0001, work=work).count() == 0
 
 
+def test_resumed_runs_keep_the_records_of_earlier_ones(spark, work):
+    from tests.logfiles import record, write_tables
+    commits = "group_id string, topic string, partition int, committed_offset bigint, committed_at timestamp, session_id bigint"
+    tables, out = os.path.join(work, "tables"), os.path.join(work, "out")
+    write_tables(tables, [record(i, i, "a") for i in range(3)])
+    spark.createDataFrame([], commits).write.parquet(os.path.join(tables, "offset_commits.parquet"))
+    assert ingest.source_resume(spark, tables, work=out).count() == 3
+    write_tables(tables, [record(i, i, "a") for i in range(5)])
+    assert [r.offset for r in ingest.source_resume(spark, tables, work=out).orderBy("offset").collect()] == [3, 4]
+    assert spark.read.parquet(os.path.join(out, "records")).count() == 5
+
+
+def test_archive_keeps_topics_named_by_digits(spark, work):
+    from tests.logfiles import record, write_tables
+    tables = write_tables(os.path.join(work, "tables"), [record(0, 0, "a", topic="007")])
+    assert [r.topic for r in ingest.archive_log_by_hour(spark, tables).collect()] == ["007"]
+
+
+def test_a_record_before_a_restart_in_its_minute_stays_in_its_run(spark, work):
+    from tests.logfiles import record, write_tables
+    # Message number and second: one run starts at 0 s, the next at 90 s.
+    sent = [(1, 0), (2, 70), (1, 90), (2, 95)]
+    tables = write_tables(os.path.join(work, "tables"), [record(i, s, "a", message=m) for i, (m, s) in enumerate(sent)])
+    runs = anomalies.producer_run_segments(spark, tables).orderBy("run_start").collect()
+    assert [(r.run_start == r.first_ts, r.records) for r in runs] == [(True, 2), (True, 2)]
+
+
 def test_report_upsert_equals_the_full_report(spark, sf0001, work):
     from tidemark.plans.windows import window_report
     merged = ingest.report_upsert(spark, sf0001, path=os.path.join(work, "report"))

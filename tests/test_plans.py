@@ -10,7 +10,7 @@ def _plan(df):
 def test_window_report_runs_without_python_and_with_two_data_shuffles(spark, sf001):
     plan = _plan(windows.window_report(spark, sf001))
     assert "Python" not in plan and "ArrowEval" not in plan
-    # One shuffle drops redelivered copies, one merges the partial window aggregates.
+    # One shuffle merges the offset bitmaps, one adds up the windows.
     assert plan.count("Exchange hashpartitioning") == 2
 
 

@@ -8,8 +8,10 @@ from tests.logfiles import record, seconds_from_2024, write_file
 from tidemark.operators.records import read_records
 from tidemark.operators.windows import window_report
 from tidemark.schemas import ENVELOPE
+from tidemark.sinks.report_table import ReportTable
 from tidemark.sources.log_stream import stream_folder
-from tidemark.streaming.jobs import append_report, distinct_stream, stream_report
+from tidemark.streaming.jobs import append_report, distinct_stream, stream_report, watch_report
+from tidemark.streaming.live_monitor import LiveMonitor, live_monitor_report
 
 # (offset, seconds after 2024-01-01, uid), delivered in four files.
 FILES = [
@@ -104,17 +106,41 @@ def test_console_reports_print_each_window(spark, work):
     assert sum(p["numInputRows"] for p in query.recentProgress) == 5
 
 
-def test_live_monitor_reports_files_that_arrive(spark, work):
-    from tidemark.streaming.jobs import LiveMonitor
-    landing = os.path.join(work, "landing")
-    monitor = LiveMonitor(spark, landing, work, trigger_ms=300).start()
+def test_live_monitor_passes_over_old_records_and_late_copies(spark, work):
+    log = os.path.join(work, "tables", "log_records.parquet")
+    write_file(log, 0, [record(0, 0, "old"), record(1, 1, "old")])
+    monitor = LiveMonitor(spark, os.path.join(work, "tables"), os.path.join(work, "monitor"), trigger_ms=300)
+    query = monitor.start()
     try:
-        for i, rows in enumerate(FILES[:2]):
-            write_file(landing, i, [record(o, s, u) for o, s, u in rows])
-            monitor.catch_up()
+        query.processAllAvailable()
+        write_file(log, 1, [record(1, 1, "old"), record(2, 2, "a"), record(3, 3, "b")])
+        query.processAllAvailable()
+        write_file(log, 2, [record(3, 3, "b"), record(4, 4, "c"), record(0, 5, "d", partition=1)])
+        query.processAllAvailable()
     finally:
-        monitor.stop()
-    reports = sorted(monitor.reports().collect(), key=lambda r: r.batch_id)
-    assert [r.message_count for r in reports] == [3, 2]
-    assert [r.input_rows for r in reports] == [3, 2]
-    assert reports[0].recovered_json == '{"message":0,"uid":"a"}'
+        query.stop()
+    reports = monitor.reports().orderBy("batch_id").collect()
+    assert [(r.message_count, r.recovered_json) for r in reports] == \
+        [(2, '{"message":2,"uid":"a"}'), (2, '{"message":4,"uid":"c"}')]
+
+
+def test_live_monitor_starts_at_a_time(spark, work):
+    log = os.path.join(work, "tables", "log_records.parquet")
+    write_file(log, 0, [record(0, 0, "a"), record(1, 60, "b"), record(2, 30, "c")])
+    found = live_monitor_report(spark, os.path.join(work, "tables"), since="2024-01-01 00:01:00", trigger_ms=300)
+    assert [(r.message_count, r.example_raw) for r in found.collect()] == [(2, '{"message": 2, "uid":"c"}')]
+
+
+def test_report_keeps_running_and_takes_in_new_files(spark, work):
+    log, table = os.path.join(work, "log"), ReportTable(os.path.join(work, "report"))
+    _deliver(log, 1)
+    query = watch_report(stream_folder(spark, log), table, os.path.join(work, "cp"), trigger_ms=300)
+    try:
+        query.processAllAvailable()
+        assert _summary(table.read(spark)) == [(0, 2, 0), (10, 1, 2)]
+        write_file(log, 1, [record(o, s, u) for o, s, u in FILES[1]])
+        query.processAllAvailable()
+        assert query.isActive
+        assert _summary(table.read(spark)) == [(0, 3, 0), (10, 1, 2), (30, 1, 4)]
+    finally:
+        query.stop()

@@ -44,6 +44,16 @@ def valid_records(log: DataFrame, columns: list[str] | None = None) -> DataFrame
     return keep_valid(read_records(log, cols + ["reason"])).drop("reason")
 
 
+def read_rows(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """As :func:`read_records`, with redelivered copies left in, for results that copies do not change."""
+    return with_payload(log.select(*ENVELOPE_COLUMNS)).select(*(columns or READ_COLUMNS))
+
+
+def valid_rows(log: DataFrame, columns: list[str]) -> DataFrame:
+    """As :func:`valid_records`, with redelivered copies left in."""
+    return keep_valid(read_rows(log, [*columns, "reason"])).drop("reason")
+
+
 def with_copies(log: DataFrame) -> DataFrame:
     """Distinct records with ``copies``, the number of input rows that carry each."""
     return log.groupBy(*ENVELOPE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))

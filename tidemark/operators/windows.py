@@ -9,6 +9,9 @@ produce no row.
 The aggregate takes count and first-record in one pass, planned as a partial
 aggregate before the shuffle and a final one after it, so each task sends one
 row per window and key, however skewed the windows are.
+
+:func:`log_summary` takes a log that still holds redelivered copies: it counts
+offsets in bitmaps, so no record has to be shuffled only to drop its copies.
 """
 
 from __future__ import annotations
@@ -49,6 +52,32 @@ def window_summary(records: DataFrame, window_ms: int = WINDOW_MS, keys: list[st
             .where(F.col("message_count") > 0))
 
 
+def seen_offsets(when: Column | None = None) -> Column:
+    """A bitmap of the offsets of one :func:`offset_group`, or of its rows that meet ``when``."""
+    bit = F.bitmap_bit_position(F.col("offset"))
+    return F.bitmap_construct_agg(bit if when is None else F.when(when, bit))
+
+
+def offset_group() -> list[Column]:
+    """Grouping columns under which an offset has a bit of its own."""
+    return [F.col("topic"), F.col("partition"), F.bitmap_bucket_number(F.col("offset")).alias("_block")]
+
+
+def log_summary(rows: DataFrame, window_ms: int = WINDOW_MS, keys: list[str] | None = None) -> DataFrame:
+    """As :func:`window_summary`, over log rows with their verdict that may hold copies.
+
+    ``keys`` are of topic and partition.
+    """
+    valid = F.col("reason").isNull()
+    first = F.struct(*[F.col(c) for c in FIRST_ORDER], F.col("raw"), F.col("message"), F.col("uid"),
+                     epoch_ms(F.col("timestamp")).alias("ms"))
+    return (rows.groupBy(bucket_start_ms(F.col("timestamp"), window_ms).alias("window_start_ms"), *offset_group())
+            .agg(seen_offsets(valid).alias("_seen"), F.min(F.when(valid, first)).alias("first"))
+            .groupBy("window_start_ms", *(keys or []))
+            .agg(F.sum(F.bitmap_count("_seen")).alias("message_count"), F.min("first").alias("first"))
+            .where(F.col("message_count") > 0))
+
+
 def report_columns(summary: DataFrame, window_ms: int = WINDOW_MS, keys: list[str] | None = None,
                    factor: int = SCORE_FACTOR) -> DataFrame:
     """Turn a :func:`window_summary` into report rows."""

@@ -74,12 +74,11 @@ def producer_run_segments(spark: SparkSession, tables: str, bucket_ms: int = MIN
     starts = records.where(F.col("message") == 1).select("topic", "_b", F.col("timestamp").alias("start"))
     in_bucket = starts.groupBy("topic", "_b").agg(F.array_sort(F.collect_set("start")).alias("_starts"))
     buckets = records.select("topic", "_b").distinct()
-    timeline = (buckets.select("topic", "_b", F.lit(None).cast("timestamp").alias("start"), F.lit(1).alias("_kind"))
-                .unionByName(starts.select("topic", "_b", "start", F.lit(0).alias("_kind"))))
+    timeline = (buckets.select("topic", "_b", F.lit(None).cast("timestamp").alias("start"), F.lit(0).alias("_kind"))
+                .unionByName(starts.select("topic", "_b", "start", F.lit(1).alias("_kind"))))
+    # A bucket's own row comes before its starts, so it carries the run of the buckets before it.
     before = Window.partitionBy("topic").orderBy("_b", "_kind").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (timeline.withColumn("_carry", F.max("start").over(before)).where(F.col("_kind") == 1)
-               .withColumn("_carry", F.when(F.col("_carry") < F.timestamp_millis(F.col("_b") * bucket_ms),
-                                             F.col("_carry")))
+    carried = (timeline.withColumn("_carry", F.max("start").over(before)).where(F.col("_kind") == 0)
                .select("topic", "_b", "_carry"))
     assigned = (records.join(carried, ["topic", "_b"]).join(in_bucket, ["topic", "_b"], "left")
                 .withColumn("_own", F.array_max(F.filter(F.coalesce("_starts", F.array().cast("array<timestamp>")),

@@ -97,20 +97,6 @@ def generate_messages(spark: SparkSession, tables: str, n: int = MESSAGE_BOUND,
     return messages(spark, tables, n, pool_size, seed)
 
 
-def progress_marks(generated: DataFrame, step: int = PROGRESS_STEP) -> DataFrame:
-    """A ``progress`` row at every multiple of ``step`` messages and a ``total`` row with the true count."""
-    marks = (generated.where(F.col("message") % step == 0)
-             .select(F.lit("progress").alias("kind"), F.col("message").alias("pushed")))
-    total = generated.agg(F.count(F.lit(1)).alias("pushed")).select(F.lit("total").alias("kind"), "pushed")
-    return marks.unionByName(total)
-
-
-def publish_progress(spark: SparkSession, tables: str, n: int = MESSAGE_BOUND, step: int = PROGRESS_STEP,
-                     pool_size: int = POOL_SIZE, seed: int = SEED) -> DataFrame:
-    """Progress marks of a generation run of ``n`` messages, and its true total."""
-    return progress_marks(messages(spark, tables, n, pool_size, seed), step)
-
-
 def as_envelope(generated: DataFrame, topic: str = MAIN_TOPIC, partitions: int = GENERATED_PARTITIONS,
                 start: str = DEFAULT_START, rate: int = DEFAULT_RATE) -> DataFrame:
     """Envelope columns for generated messages.
@@ -131,6 +117,11 @@ def as_envelope(generated: DataFrame, topic: str = MAIN_TOPIC, partitions: int =
         F.timestamp_micros(start_us + F.floor(i * F.lit(1_000_000) / F.lit(rate)).cast("bigint")).alias("timestamp"))
 
 
+def progress_path(path: str) -> str:
+    """Where the progress of the run that published the log at ``path`` is stored."""
+    return path.rstrip("/") + "_progress"
+
+
 def generate_and_publish(spark: SparkSession, tables: str, n: int = MESSAGE_BOUND, pool_size: int = POOL_SIZE,
                          topic: str = MAIN_TOPIC, partitions: int = GENERATED_PARTITIONS,
                          start: str = DEFAULT_START, seed: int = SEED, path: str | None = None,
@@ -152,5 +143,13 @@ def generate_and_publish(spark: SparkSession, tables: str, n: int = MESSAGE_BOUN
     marks = spark.range(1, seen["marks"] + 1).select(F.lit("progress").alias("kind"),
                                                       (F.col("id") * step).alias("pushed"))
     total = spark.range(1).select(F.lit("total").alias("kind"), F.lit(seen["total"]).cast("bigint").alias("pushed"))
-    marks.unionByName(total).write.mode("overwrite").parquet(path.rstrip("/") + "_progress")
+    marks.unionByName(total).write.mode("overwrite").parquet(progress_path(path))
     return rows
+
+
+def publish_progress(spark: SparkSession, tables: str, n: int = MESSAGE_BOUND, step: int = PROGRESS_STEP,
+                     pool_size: int = POOL_SIZE, seed: int = SEED, path: str | None = None) -> DataFrame:
+    """Publish a run of ``n``-1 messages; returns its progress marks, one per ``step`` messages, and true total."""
+    path = path or os.path.join(job_dir(spark, "publish_progress"), "log")
+    generate_and_publish(spark, tables, n, pool_size, seed=seed, path=path, step=step)
+    return spark.read.parquet(progress_path(path))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tidemark.config import CANARY_TOPIC, DEFAULT_GROUP, MAIN_TOPIC, WINDOW_MS, job_dir
 from tidemark.operators.batches import plan_batches
 from tidemark.operators.commits import POSITION_KEY
-from tidemark.operators.records import distinct_records, read_records
-from tidemark.operators.windows import window_report
+from tidemark.operators.records import distinct_records, read_records, read_rows
+from tidemark.operators.windows import log_summary, report_columns
 from tidemark.plans.messages import enrich
 from tidemark.functions.payload import keep_valid
 from tidemark.plans.verdict_sql import PAYLOAD_VERDICTS_SQL, report_sql, with_verdicts
@@ -57,8 +57,12 @@ class ConsumerPositions:
         return (starts.unionByName(own).groupBy("topic", "partition")
                 .agg(F.max("start_offset").alias("start_offset")))
 
-    def commit(self, ends: DataFrame, spark: SparkSession) -> None:
-        self.table.upsert(ends, next_batch_id(spark, self.path))
+    def next_run(self, spark: SparkSession) -> int:
+        """The number of the run that commits next: a run that failed before its commit is repeated under its number."""
+        return next_batch_id(spark, self.path)
+
+    def commit(self, ends: DataFrame, run: int) -> None:
+        self.table.upsert(ends, run)
 
 
 def _unread(spark, tables, group, positions: ConsumerPositions):
@@ -80,15 +84,17 @@ def source_resume(spark: SparkSession, tables: str, group: str = DEFAULT_GROUP,
                   work: str | None = None) -> DataFrame:
     """What ``group`` has not consumed yet, from its last committed position per partition.
 
-    The records are written to the job's output folder, then the end positions
-    are committed, so a rerun with the same ``work`` folder continues after them.
+    The records are written to a folder of this run, then the end positions are
+    committed, so a rerun with the same ``work`` folder continues after them and
+    leaves the records of earlier runs where they are. Returns this run's records.
     """
     work = work or job_dir(spark, "source_resume")
     positions = ConsumerPositions(os.path.join(work, "positions"))
-    out = os.path.join(work, "records")
+    run = positions.next_run(spark)
+    out = os.path.join(work, "records", f"run={run}")
     unread, ends = _unread(spark, tables, group, positions)
     write_log(distinct_records(unread), out)
-    positions.commit(ends, spark)
+    positions.commit(ends, run)
     return read_log_folder(spark, out)
 
 
@@ -99,20 +105,16 @@ def source_rate_limited(spark: SparkSession, tables: str, cap: int = 10_000) ->
 
 
 def sink_log_roundtrip(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
-    """Write the distinct records as a log folder, twice, and read them back."""
+    """Write the distinct records as a log folder, in place of an earlier write, and read them back."""
     path = path or os.path.join(job_dir(spark, "sink_log_roundtrip"), "log")
-    records = distinct_records(read_log(spark, tables))
-    write_log(records, path)
-    write_log(records, path)
+    write_log(distinct_records(read_log(spark, tables)), path)
     return read_log_folder(spark, path)
 
 
 def archive_log_by_hour(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
-    """Archive the distinct records in folders by topic and UTC hour, twice, and read them back."""
+    """Archive the distinct records in folders by topic and UTC hour, replacing these hours, and read them back."""
     path = path or os.path.join(job_dir(spark, "archive_log_by_hour"), "archive")
-    records = distinct_records(read_log(spark, tables))
-    write_hourly_archive(records, path)
-    write_hourly_archive(records, path)
+    write_hourly_archive(distinct_records(read_log(spark, tables)), path)
     return read_hourly_archive(spark, path)
 
 
@@ -153,14 +155,17 @@ def report_upsert(spark: SparkSession, tables: str, path: str | None = None,
 
 def resume_window_report(spark: SparkSession, tables: str, group: str = DEFAULT_GROUP,
                          work: str | None = None, window_ms: int = WINDOW_MS) -> DataFrame:
-    """Window reports over what ``group`` has not read; the new end positions are committed afterwards."""
+    """Window reports over what ``group`` has not read; the new end positions are committed afterwards.
+
+    Each run's report has a folder of its own under ``work``; returns this run's.
+    """
     work = work or job_dir(spark, "resume_window_report")
     positions = ConsumerPositions(os.path.join(work, "positions"))
-    report_path = os.path.join(work, "report")
+    run = positions.next_run(spark)
+    report_path = os.path.join(work, "report", f"run={run}")
     unread, ends = _unread(spark, tables, group, positions)
-    records = read_records(unread)
-    window_report(records, window_ms, valid=F.col("reason").isNull()).write.mode("overwrite").parquet(report_path)
-    positions.commit(ends, spark)
+    report_columns(log_summary(read_rows(unread), window_ms), window_ms).write.mode("overwrite").parquet(report_path)
+    positions.commit(ends, run)
     return spark.read.parquet(report_path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.config import reuse
 from tidemark.functions.timebuckets import HOUR_MS, bucket_start_ms
 from tidemark.functions.uids import uid_shape
-from tidemark.operators.records import valid_records
+from tidemark.operators.records import valid_records, valid_rows
 from tidemark.operators.windows import FIRST_ORDER
 from tidemark.plans.verdict_sql import bucket_sql, with_verdicts
 from tidemark.sources.tables import read_log
@@ -32,7 +32,7 @@ def uid_message_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def uid_first_last(spark: SparkSession, tables: str) -> DataFrame:
     """Each uid's first and last valid message by (timestamp, topic, partition, offset)."""
-    records = _valid(spark, tables, ["timestamp", "message", "uid"])
+    records = valid_rows(read_log(spark, tables), ["topic", "partition", "offset", "timestamp", "message", "uid"])
     order = F.struct(*[F.col(c) for c in FIRST_ORDER])
     row = F.struct("message", "timestamp")
     return (records.groupBy("uid")

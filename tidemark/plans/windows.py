@@ -9,28 +9,31 @@ from tidemark.config import WINDOW_MS
 from tidemark.functions.payload import is_valid
 from tidemark.functions.report_text import render_report
 from tidemark.functions.timebuckets import HOUR_MS, bucket_start_ms, epoch_ms
-from tidemark.operators.records import READ_COLUMNS, read_records, valid_records
-from tidemark.operators.windows import FIRST_ORDER, first_of, window_report as report_of
+from tidemark.operators.records import READ_COLUMNS, read_rows, valid_records, valid_rows
+from tidemark.operators.windows import (
+    FIRST_ORDER, first_of, log_summary, offset_group, report_columns, seen_offsets, window_report as report_of)
 from tidemark.plans.verdict_sql import bucket_sql, ms_sql, report_sql, with_verdicts
 from tidemark.sources.tables import read_log
 
 
 def window_report(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS) -> DataFrame:
     """Per window with a valid record: count, and the first message's text, JSON, score and age."""
-    records = read_records(read_log(spark, tables), READ_COLUMNS)
-    return report_of(records, window_ms, valid=is_valid())
+    return report_columns(log_summary(read_rows(read_log(spark, tables)), window_ms), window_ms)
 
 
 def window_count(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS) -> DataFrame:
     """Per window with a record: distinct records and valid messages."""
-    records = read_records(read_log(spark, tables), ["topic", "partition", "offset", "timestamp", "reason"])
-    return (records.groupBy(bucket_start_ms(F.col("timestamp"), window_ms).alias("window_start_ms"))
-            .agg(F.count(F.lit(1)).alias("record_count"), F.count_if(is_valid()).alias("message_count")))
+    rows = read_rows(read_log(spark, tables), ["topic", "partition", "offset", "timestamp", "reason"])
+    return (rows.groupBy(bucket_start_ms(F.col("timestamp"), window_ms).alias("window_start_ms"), *offset_group())
+            .agg(seen_offsets().alias("_all"), seen_offsets(is_valid()).alias("_valid"))
+            .groupBy("window_start_ms")
+            .agg(F.sum(F.bitmap_count("_all")).alias("record_count"),
+                 F.sum(F.bitmap_count("_valid")).alias("message_count")))
 
 
 def window_first(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS) -> DataFrame:
     """The first valid record of each window: its identity, timestamp and text."""
-    records = valid_records(read_log(spark, tables), ["topic", "partition", "offset", "timestamp", "raw"])
+    records = valid_rows(read_log(spark, tables), ["topic", "partition", "offset", "timestamp", "raw"])
     first = F.struct(*[F.col(c) for c in FIRST_ORDER], F.col("raw"))
     return (records.groupBy(bucket_start_ms(F.col("timestamp"), window_ms).alias("window_start_ms"))
             .agg(first_of(first, FIRST_ORDER).alias("f"))
@@ -64,7 +67,7 @@ def window_sliding(spark: SparkSession, tables: str, length_ms: int = HOUR_MS,
 
 def window_latency(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS) -> DataFrame:
     """Per window: expected length, and how long before its end the first and last valid messages came."""
-    records = valid_records(read_log(spark, tables), ["topic", "partition", "offset", "timestamp"])
+    records = valid_rows(read_log(spark, tables), ["topic", "partition", "offset", "timestamp"])
     first = F.struct(*[F.col(c) for c in FIRST_ORDER])
     end = F.col("window_start_ms") + window_ms
     return (records.groupBy(bucket_start_ms(F.col("timestamp"), window_ms).alias("window_start_ms"))
@@ -87,8 +90,8 @@ def window_report_by_uid(spark: SparkSession, tables: str, window_ms: int = WIND
 
 def window_report_by_partition(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS) -> DataFrame:
     """Window reports per topic partition; the first record is the least (timestamp, offset)."""
-    records = valid_records(read_log(spark, tables), READ_COLUMNS)
-    return report_of(records, window_ms, keys=["topic", "partition"], order=["timestamp", "offset"])
+    keys = ["topic", "partition"]
+    return report_columns(log_summary(read_rows(read_log(spark, tables)), window_ms, keys), window_ms, keys)
 
 
 def hourly_rollup(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS) -> DataFrame:

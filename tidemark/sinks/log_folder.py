@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tidemark.functions.timebuckets import HOUR_MS, bucket_start_ms
 from tidemark.operators.sequences import offset_block
@@ -48,11 +49,13 @@ def write_hourly_archive(records: DataFrame, path: str) -> None:
     (records.select(*ENVELOPE_COLUMNS)
      .withColumn("hour_start", F.timestamp_millis(hour_ms))
      .withColumn("hour", F.date_format(F.col("hour_start"), "yyyy-MM-dd-HH"))
-     .repartition("topic", "hour", offset_block("offset", FILE_OFFSETS))
+     .repartition("topic", "hour", "partition", offset_block("offset", FILE_OFFSETS))
      .sortWithinPartitions("topic", "hour", "partition", "offset")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("topic", "hour").parquet(path))
 
 
 def read_hourly_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*ENVELOPE_COLUMNS, "hour_start")
+    # Declared, because a topic named by digits would come back from its folder's name as a number.
+    archived = StructType([*ENVELOPE.fields, StructField("hour_start", TimestampType())])
+    return spark.read.schema(archived).parquet(path).select(*ENVELOPE_COLUMNS, "hour_start")

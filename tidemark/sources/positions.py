@@ -25,6 +25,13 @@ def start_offsets_at(log: DataFrame, start) -> DataFrame:
             .groupBy("topic", "partition").agg(F.min("offset").alias("start_offset")))
 
 
+def live_start_offsets(log: DataFrame, since: str | None = None) -> DataFrame:
+    """(topic, partition, start_offset) of every partition: its first record at or after ``since``, or else its end."""
+    stamped = F.when(F.col("timestamp") >= F.lit(since).cast("timestamp"), F.col("offset"))
+    return (log.groupBy("topic", "partition")
+            .agg(F.coalesce(F.min(stamped), F.max("offset") + 1).alias("start_offset")))
+
+
 def read_from(log: DataFrame, starts: DataFrame, default_start: bool = False) -> DataFrame:
     """Records at or above their partition's ``start_offset``.
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemark.config import TRIGGER_MS, WINDOW_MS, job_dir
-from tidemark.functions.payload import canonical_json, is_valid, keep_valid, with_payload
+from tidemark.functions.payload import is_valid, keep_valid, with_payload
 from tidemark.functions.report_text import render_report
 from tidemark.functions.timebuckets import bucket_start_ms
 from tidemark.operators.commits import COMMIT_ORDER, POSITION_KEY
@@ -21,9 +21,9 @@ from tidemark.plans.verdict_sql import report_sql, with_verdicts
 from tidemark.schemas import ENVELOPE_COLUMNS, RECORD_KEY
 from tidemark.sinks.keyed_table import BATCH, KeyedTable, write_batch
 from tidemark.sinks.report_table import ReportTable
-from tidemark.sources.log_stream import stream_folder, stream_log, stream_table
+from tidemark.sources.log_stream import stream_log, stream_table
 from tidemark.streaming.dedupe import drop_redelivered
-from tidemark.streaming.runner import paths, run_available
+from tidemark.streaming.runner import paths, run_available, run_until_stopped
 
 
 # Some producers' clocks run six hours ahead; the watermark of the append report must not pass windows still filling.
@@ -50,23 +50,36 @@ def batch_run(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
-def stream_report(stream: DataFrame, table_path: str, checkpoint: str, window_ms: int = WINDOW_MS,
-                  keys: list[str] | None = None) -> ReportTable:
-    """Keep a window report table (per window and ``keys``) up to date from a log stream.
+def report_writer(stream: DataFrame, table: ReportTable) -> DataStreamWriter:
+    """Keep a window report table up to date from a log stream.
 
     Each micro-batch merges the windows its new records touch into the table;
     late records still update their window. Nothing is held in streaming state
     but the seen-offset bitmaps.
     """
-    table = ReportTable(table_path, window_ms, keys)
-
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge_run(keep_valid(batch.select(*READ_COLUMNS)).drop("reason"), batch_run(batch_id))
 
-    run_available(distinct_stream(stream).writeStream.foreachBatch(merge), checkpoint)
+    return distinct_stream(stream).writeStream.foreachBatch(merge)
+
+
+def stream_report(stream: DataFrame, table_path: str, checkpoint: str, window_ms: int = WINDOW_MS,
+                  keys: list[str] | None = None) -> ReportTable:
+    """A window report table (per window and ``keys``) over all of a log stream that is there now."""
+    table = ReportTable(table_path, window_ms, keys)
+    run_available(report_writer(stream, table), checkpoint)
     return table
 
 
+def watch_report(stream: DataFrame, table: ReportTable, checkpoint: str,
+                 trigger_ms: int = TRIGGER_MS) -> StreamingQuery:
+    """Keep ``table`` up to date every ``trigger_ms`` until the returned query is stopped.
+
+    A later :func:`watch_report` or :func:`stream_report` with the same checkpoint goes on where it stopped.
+    """
+    return run_until_stopped(report_writer(stream, table), checkpoint, trigger_ms)
+
+
 def stream_window_report(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS,
                          work: str | None = None) -> DataFrame:
     """The window report kept up to date while the log streams in."""
@@ -224,67 +237,6 @@ def sink_callback(spark: SparkSession, tables: str, work: str | None = None) ->
     return store.read(spark).select("window_start_ms", "message_count", "batch_id")
 
 
-class LiveMonitor:
-    """Watch a topic folder from its newest position and report each trigger.
-
-    Started on a folder, the monitor reads only files that arrive afterwards.
-    Each micro-batch stores one report: the wall time its report took, the
-    trigger length, its valid-message count, its first message and the
-    recovered JSON. :meth:`reports` adds Spark's own account of each trigger
-    (``trigger_ms``, ``input_rows``). A trigger without valid messages reports
-    nothing.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, work: str, trigger_ms: int = TRIGGER_MS):
-        self.spark = spark
-        self.folder = folder
-        self.trigger_ms = trigger_ms
-        self.checkpoint = os.path.join(work, "checkpoint")
-        self.out = os.path.join(work, "reports")
-        self.query = None
-        self.progress: list[tuple] = []
-
-    def _report(self, batch: DataFrame, batch_id: int) -> None:
-        started = time.monotonic()
-        records = keep_valid(with_payload(batch.select(*ENVELOPE_COLUMNS)).dropDuplicates(RECORD_KEY)
-                             .select(*READ_COLUMNS))
-        first = F.struct(F.col("raw"), F.col("message"), F.col("uid"))
-        row = (records.agg(F.count(F.lit(1)).alias("message_count"), first_of(first, FIRST_ORDER).alias("f"))
-               .collect()[0])
-        if not row["message_count"]:
-            return
-        elapsed = int((time.monotonic() - started) * 1000)
-        self.spark.createDataFrame(
-            [(batch_id, elapsed, self.trigger_ms, row["message_count"], row["f"]["raw"], row["f"]["message"],
-              row["f"]["uid"])],
-            "batch_id bigint, processing_ms bigint, expected_ms bigint, message_count bigint, "
-            "example_raw string, message bigint, uid string"
-        ).withColumn("recovered_json", canonical_json(F.col("message"), F.col("uid"))).drop("message", "uid") \
-            .write.mode("overwrite").parquet(os.path.join(self.out, f"batch_id={batch_id}"))
-
-    def start(self) -> "LiveMonitor":
-        os.makedirs(self.folder, exist_ok=True)
-        self.query = (stream_folder(self.spark, self.folder).writeStream.foreachBatch(self._report)
-                      .option("checkpointLocation", self.checkpoint)
-                      .trigger(processingTime=f"{self.trigger_ms} milliseconds").start())
-        return self
-
-    def catch_up(self) -> None:
-        """Wait until every file that has arrived is reported."""
-        self.query.processAllAvailable()
-
-    def stop(self) -> None:
-        # Idle triggers repeat the last batch id with no input; only triggers that read rows count.
-        self.progress = [(p.batchId, int(p.durationMs.get("triggerExecution", 0)), p.numInputRows)
-                         for p in self.query.recentProgress if p.numInputRows > 0]
-        self.query.stop()
-
-    def reports(self) -> DataFrame:
-        triggers = self.spark.createDataFrame(self.progress, "batch_id bigint, trigger_ms bigint, input_rows bigint")
-        return (self.spark.read.parquet(self.out).withColumn("batch_id", F.col("batch_id").cast("bigint"))
-                .join(triggers, "batch_id", "left"))
-
-
 def console_reports(stream: DataFrame, window_ms: int = WINDOW_MS):
     """A streaming writer that prints each window's report block to the console as windows update."""
     records = keep_valid(distinct_stream(stream).select(*READ_COLUMNS))
