@@ -48,14 +48,14 @@ def read_scores(path: str) -> dict[str, float]:
 
 class TrieCounter:
     def __init__(self, scores: dict[str, float]):
-        self.scores = scores
-        self.longest = max(map(len, scores), default=0)
+        # The endings of all pieces: their scores, or None for those that are no pieces themselves.
+        self.endings = dict.fromkeys((piece[i:] for piece in scores for i in range(1, len(piece)))) | scores
         self.byte_score = min(scores.values(), default=0.0) - math.log(BYTE_RANK_FACTOR)
         self.known: dict[str, int] = {}
 
     def learn(self, words: list[str]) -> None:
         """Store the piece counts of distinct words."""
-        scores, longest, byte_score, known = self.scores.get, self.longest, self.byte_score, self.known
+        ending, byte_score, known = self.endings.get, self.byte_score, self.known
         # best[i] and count[i] belong to the first i characters of the current path.
         path, best, count = "", [0.0], [0]
         for word in sorted(words):
@@ -67,10 +67,13 @@ class TrieCounter:
                 shared += 1
             del best[shared + 1:], count[shared + 1:]
             for end in range(shared + 1, len(text) + 1):
-                n_bytes = len(text[end - 1].encode("utf-8", "surrogatepass"))
+                last = text[end - 1]
+                n_bytes = 1 if last < "\x80" else len(last.encode("utf-8", "surrogatepass"))
                 top, pieces = best[end - 1] + n_bytes * byte_score, count[end - 1] + n_bytes
-                for start in range(max(0, end - longest), end):
-                    score = scores(text[start:end])
+                for start in range(end - 1, -1, -1):
+                    score = ending(text[start:end], 1)
+                    if score == 1:  # no piece ends like this, nor with more before it
+                        break
                     if score is not None:
                         score += best[start]
                         if score > top or score == top and count[start] + 1 < pieces:
