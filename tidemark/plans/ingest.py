@@ -138,7 +138,7 @@ def quarantine_ingest(spark: SparkSession, tables: str, work: str | None = None)
 
 def summarise_ingest(spark: SparkSession, enriched_path: str, quarantine_path: str) -> DataFrame:
     valid = spark.read.schema("topic string").parquet(enriched_path).select("topic", F.lit(None).cast("string").alias("reason"))
-    invalid = spark.read.schema("topic string, reason string").parquet(quarantine_path)
+    invalid = spark.read.schema("topic string, reason string").parquet(quarantine_path).select("topic", "reason")
     return valid.unionByName(invalid).groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("records"))
 
 
