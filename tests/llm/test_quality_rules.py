@@ -36,6 +36,16 @@ def test_line_rules():
     assert not passes("All rights reserved.")
 
 
+def test_long_lines_are_judged_by_their_share_of_bad_text():
+    def kept(text):
+        return q.judge(text)[7]
+    assert kept(f"{GOOD} {OTHER} In spring")
+    assert kept(f"{GOOD} {OTHER} Visitors sign in at the gate.")
+    assert not kept(" ".join(["shoes bags hats"] + [f"size{i}" for i in range(40)]))
+    assert not kept("Sign up or log in to read on. Our privacy policy and terms of use apply. " + GOOD)
+    assert not kept("\n".join(["a heading without an end"] * 2 + ["another heading without any end at all"] * 2))
+
+
 def test_clean_documents(spark, odd_docs, no_docs):
     text = "\n".join([GOOD, "Home | News | Contact", OTHER])
     mostly_menu = "\n".join([GOOD] + ["Home | News | About | Contact"] * 9)

@@ -2,11 +2,13 @@
 
 Every line with a word is judged by three rules:
 
-* punctuation: its last word ends a sentence with a single mark, and few of its words hold symbols or shout
+* punctuation: its last word ends a sentence with a single mark, and few of its words hold symbols or shout; in a long
+  line, an unfinished sentence may follow if it is at most ``MOST_UNENDED`` (half) of the line's words
 * navigation: it isn't a list of entries between bars or angle brackets
-* boilerplate: it holds none of ``BOILERPLATE``'s phrases
+* boilerplate: it holds at most one of ``BOILERPLATE``'s phrases for every ``LONG_LINE`` words, so none if it is short
 
-Lines that fail are removed. A document is rejected if less than ``LEAST_KEPT`` (half) of its words stay. Before
+Lines of ``LONG_LINE`` words or more are paragraphs or whole documents: a lost full stop or one phrase says little
+about the rest of their text. Lines that fail are removed. A document is rejected if less than ``LEAST_KEPT`` (half) of its words stay. Before
 that, the base rules reject documents of under ``LEAST_WORDS`` words, and those in which over ``MOST_REPEATED``
 percent of the words stand in 8-word windows that occur twice or more.
 
@@ -32,6 +34,9 @@ WINDOW_WORDS = 8
 LEAST_WORDS = 20
 MOST_REPEATED = 30
 LEAST_KEPT = 0.5
+# As many words as a document needs, so that none fails for a single word or phrase of its only line.
+LONG_LINE = LEAST_WORDS
+MOST_UNENDED = 0.5
 # Share of a line's words that may hold a symbol, a repeated mark or only capitals.
 MOST_NOISY = 0.3
 SYMBOLS = b"#*$%&|<>"
@@ -72,14 +77,15 @@ def repeated_words(words: list[bytes], window: int = WINDOW_WORDS) -> int:
 
 def line_passes(line: bytes, words: list[bytes]) -> bool:
     """Whether a line with these words passes the punctuation, navigation and boilerplate rules."""
-    if not words[-1].endswith(ENDINGS):
+    unended = next((i for i, word in enumerate(reversed(words)) if word.endswith(ENDINGS)), len(words))
+    if unended > (MOST_UNENDED * len(words) if len(words) >= LONG_LINE else 0):
         return False
     if sum(line.count(s) for s in SEPARATORS) * 4 > len(words):
         return False
     if NOISY_WORD.search(line) and sum(map(bool, map(NOISY_WORD.search, words))) > MOST_NOISY * len(words):
         return False
     low = line.lower()
-    return not any(phrase in low for phrase in BOILERPLATE)
+    return sum(map(low.count, BOILERPLATE)) * LONG_LINE <= len(words)
 
 
 def judge(text: str | None) -> tuple:
