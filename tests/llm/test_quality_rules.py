@@ -36,6 +36,13 @@ def test_line_rules():
     assert not passes("All rights reserved.")
 
 
+def test_phrases_are_whole_words():
+    for line in ("a new design in oak.", "the catalog in question.", "They assign in pairs.", "Le prélog in situ."):
+        assert q.line_passes(line.encode(), line.encode().split()), line
+    for line in ("“Sign in”", "Log into your account.", "Subscribe today!", "Please log in.", "…sign up."):
+        assert not q.line_passes(line.encode(), line.encode().split()), line
+
+
 def test_long_lines_are_judged_by_their_share_of_bad_text():
     def kept(text):
         return q.judge(text)[7]

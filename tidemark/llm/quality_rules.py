@@ -43,11 +43,12 @@ SYMBOLS = b"#*$%&|<>"
 ENDINGS = (b".", b"!", b"?", b":", b";", b'"', b"'", b")", "…".encode(), "”".encode(), "»".encode(), "。".encode(),
            "！".encode(), "？".encode())
 SEPARATORS = (b"|", b">", b"<", "»".encode(), "·".encode(), "•".encode())
-# Phrases of page furniture, in lower case.
+# Phrases of page furniture, in lower case. They count as whole words only: "sign in" isn't in "design in oak".
 BOILERPLATE = (
     b"all rights reserved", b"accept cookies", b"click here", b"cookie policy", b"enable javascript", b"log in",
-    b"lorem ipsum", b"privacy policy", b"share this", b"sign in", b"sign up", b"skip to content", b"subscribe to",
-    b"terms of service", b"terms of use", b"use cookies")
+    b"log into", b"lorem ipsum", b"privacy policy", b"share this", b"sign in", b"sign into", b"sign up",
+    b"skip to content", b"subscribe to", b"subscribe today", b"terms of service", b"terms of use", b"use cookies")
+PHRASE = re.compile(rf"\b(?:{b'|'.join(BOILERPLATE).decode()})\b")
 NOISY_WORD = re.compile(rb"[#*$%&|<>]|[!?]{2}")
 FIELDS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, words_left long, "
           "base_failed boolean, kept boolean")
@@ -75,6 +76,15 @@ def repeated_words(words: list[bytes], window: int = WINDOW_WORDS) -> int:
     return int((np.cumsum(step[:-1]) > 0).sum())
 
 
+def count_phrases(line: bytes) -> int:
+    """How many of ``BOILERPLATE``'s phrases a line holds as whole words, repeated ones included."""
+    low = line.lower()
+    if not any(phrase in low for phrase in BOILERPLATE):
+        return 0
+    # As text, since word boundaries in bytes know no letters but ASCII's.
+    return len(PHRASE.findall(low.decode("utf-8", "surrogatepass")))
+
+
 def line_passes(line: bytes, words: list[bytes]) -> bool:
     """Whether a line with these words passes the punctuation, navigation and boilerplate rules."""
     unended = next((i for i, word in enumerate(reversed(words)) if word.endswith(ENDINGS)), len(words))
@@ -84,8 +94,7 @@ def line_passes(line: bytes, words: list[bytes]) -> bool:
         return False
     if NOISY_WORD.search(line) and sum(map(bool, map(NOISY_WORD.search, words))) > MOST_NOISY * len(words):
         return False
-    low = line.lower()
-    return sum(map(low.count, BOILERPLATE)) * LONG_LINE <= len(words)
+    return count_phrases(line) * LONG_LINE <= len(words)
 
 
 def judge(text: str | None) -> tuple:
