@@ -22,6 +22,18 @@ def test_least_distance(text, stretch):
     assert d.least_distance(d.letter_masks(text), len(text), stretch)[0] == slow_distance(text, stretch)
 
 
+def test_short_texts_are_found_as_whole_words(spark):
+    texts = ["Name the capital of Peru.", "Is ice cold", "水的沸点是多少", " \n", None]
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([
+        (0, "Question 7: name the  capital\nof Peru. Answer: Lima."), (1, "Name the capitol of Peru."),
+        (2, "This ice coldly. Is ice colder? Is ice cold?"), (3, "This ice colder"), (4, "请问水的沸点是多少度"), (5, "")],
+        "doc_id long, text string")
+    found = {tuple(r) for r in d.find_passages(docs, benchmark).collect()}
+    assert found == {(0, 0, 0, 37), (2, 1, 0, 43), (4, 2, 0, 9)}
+    assert {r.doc_id for r in d.without_passages(docs, benchmark).collect()} == {1, 3, 5}
+
+
 def test_passages_with_edits_are_found_and_others_not(spark, odd_docs, no_docs):
     draw = random.Random(3)
 

@@ -4,18 +4,21 @@ Each benchmark text may occur with up to ``ERROR_RATE`` edits a character (inser
 characters). A text with a budget of k edits is cut into k + 1 pieces: k edits leave at least one piece whole, so
 exact hits of pieces, found in one pass over a document, lead to every occurrence. The text is then compared with
 the stretch around the hit by Myers' bit-parallel algorithm, which gives the least edit distance to any part of it.
+Texts of under ``SHORT_CHARS`` characters would come near other wording by chance, so they are found only without
+edits and as whole words.
 
 Texts are compared in lower case with white space collapsed to single spaces. The benchmark is read in blocks of
 ``BLOCK_CHARS`` characters at most; each block is searched for in all documents, so a larger benchmark takes more
 passes, not more memory.
 
-Defined results: benchmark texts of under ``LEAST_CHARS`` characters (and null ones) are left out, as such short
-texts occur by chance. Null or empty documents hold nothing. Repeated rows of either table count as one. Other
+Defined results: null and blank benchmark texts are left out; a text of one common word is found wherever that word
+stands. Null or empty documents hold nothing. Repeated rows of either table count as one. Other
 columns are ignored by the search and kept by the filter. Empty tables give no hits.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -26,8 +29,11 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import read_table, stored
 
 ERROR_RATE = 0.06
-LEAST_CHARS = 40
+SHORT_CHARS = 40
 BLOCK_CHARS = 4_000_000
+# Two characters of one word. Thai, Lao, Burmese, Khmer, Chinese and Japanese have no spaces between words.
+WITHIN_WORD = re.compile(
+    r"[^\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{2}")
 
 
 def plain(text: str | None) -> str:
@@ -69,6 +75,11 @@ def least_distance(masks: dict[str, int], length: int, stretch: str) -> tuple[in
     return best
 
 
+def is_whole_words(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` neither starts nor ends within a word."""
+    return not any(at and WITHIN_WORD.match(text, at - 1, at + 1) for at in (start, end))
+
+
 class Searcher:
     """Finds the texts of one benchmark block in documents."""
 
@@ -76,7 +87,7 @@ class Searcher:
         import ahocorasick
         self.texts, places = [], {}
         for item_id, text in items:
-            budget = int(len(text) * error_rate)
+            budget = int(len(text) * error_rate) if len(text) >= SHORT_CHARS else 0
             self.texts.append((item_id, len(text), budget, letter_masks(text)))
             for at, piece in pieces(text, budget):
                 places.setdefault(piece, []).append((len(self.texts) - 1, at + len(piece)))
@@ -93,6 +104,10 @@ class Searcher:
                 if k in found:
                     continue
                 item_id, length, budget, masks = self.texts[k]
+                if length < SHORT_CHARS:
+                    if is_whole_words(text, end + 1 - length, end + 1):
+                        found[k] = (item_id, 0, end + 1)
+                    continue
                 # An occurrence starts within the budget of where the piece puts it; nearby hits share one comparison.
                 span = 2 * budget + 1
                 near = (end + 1 - piece_end) // span
@@ -112,7 +127,7 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int,
     rows = benchmark.select("item_id", "text").where("text is not null").distinct()
     for item_id, text in rows.toLocalIterator():
         text = plain(text)
-        if len(text) < LEAST_CHARS:
+        if not text:
             continue
         if block and held + len(text) > block_chars:
             yield block
