@@ -34,6 +34,18 @@ def test_short_texts_are_found_as_whole_words(spark):
     assert {r.doc_id for r in d.without_passages(docs, benchmark).collect()} == {1, 3, 5}
 
 
+def test_plan_does_not_grow_with_the_benchmark(spark):
+    texts = [f"Which of the {i} rivers named here is the longest one?" for i in range(10, 16)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = docs.withColumnRenamed("doc_id", "item_id")
+    plans = []
+    for block_chars in (60, d.BLOCK_CHARS):
+        found = d.find_passages(docs, benchmark, error_rate=0, block_chars=block_chars)
+        assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(6)}
+        plans.append(found._jdf.queryExecution().optimizedPlan().toString().splitlines())
+    assert len(plans[0]) == len(plans[1])
+
+
 def test_passages_with_edits_are_found_and_others_not(spark, odd_docs, no_docs):
     draw = random.Random(3)
 

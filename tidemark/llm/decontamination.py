@@ -8,8 +8,8 @@ Texts of under ``SHORT_CHARS`` characters would come near other wording by chanc
 edits and as whole words.
 
 Texts are compared in lower case with white space collapsed to single spaces. The benchmark is read in blocks of
-``BLOCK_CHARS`` characters at most; each block is searched for in all documents, so a larger benchmark takes more
-passes, not more memory.
+``BLOCK_CHARS`` characters at most. Each block is searched for in all documents, and what it finds is stored, before
+the next one is read; so a larger benchmark takes more passes, not more memory, in the driver as in the executors.
 
 Defined results: null and blank benchmark texts are left out; a text of one common word is found wherever that word
 stands. Null or empty documents hold nothing. Repeated rows of either table count as one. Other
@@ -20,12 +20,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.config import job_dir
 from tidemark.llm.tables import read_table, stored
 
 ERROR_RATE = 0.06
@@ -142,14 +143,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERR
                   block_chars: int = BLOCK_CHARS) -> DataFrame:
     """A row for each document and benchmark text in it: doc_id, item_id, edit distance and where it ends.
 
-    ``ends_at`` counts characters of the document in lower case with single spaces.
+    ``ends_at`` counts characters of the document in lower case with single spaces. The search runs at once; its
+    result is read from the shared checkpoint folder.
     """
     schema = "doc_id long, item_id long, distance int, ends_at long"
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    spark, docs = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
 
-    def search(items: list[tuple[int, str]]) -> DataFrame:
+    def search(items: Broadcast[list[tuple[int, str]]]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            searcher = Searcher(items, error_rate)
+            searcher = Searcher(items.value, error_rate)
             for batch in batches:
                 rows = [(doc_id.as_py(), *hit) for doc_id, text in zip(batch.column(0), batch.column(1))
                         for hit in searcher.find(plain(text.as_py()))]
@@ -159,10 +161,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERR
                                                  ["doc_id", "item_id", "distance", "ends_at"])
         return docs.mapInArrow(run, schema)
 
-    found = [search(items) for items in _blocks(benchmark, block_chars)]
-    if not found:
-        return docs.sparkSession.createDataFrame([], schema)
-    return reduce(DataFrame.union, found).distinct()
+    path = None
+    for block in _blocks(benchmark, block_chars):
+        path = path or job_dir(spark, "benchmark_passages")
+        items = spark.sparkContext.broadcast(block)
+        search(items).write.mode("append").parquet(path)
+        items.destroy()
+    if not path:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).distinct()
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
