@@ -52,3 +52,14 @@ def test_files_hold_every_document_in_order(odd_docs, no_docs):
 def test_missing_tokenizer_file(odd_docs):
     with pytest.raises(Exception):
         tf.encode_documents(odd_docs, "no-such-file.json").collect()
+
+
+def test_words_encoded_apart_equal_whole_texts():
+    """Letters that change their number when composed or lower-cased, marks and quotes, as words and within texts."""
+    encoder = tf.WordEncoder(VOCABULARY)
+    letters = [chr(c) for c in range(0x21, 0x3000) if not chr(c).isspace()]
+    words = ["ALİ.", "İ", "don't", "e\u0301t\u00e9.", "\u0958.", "\ufb2a!", "ΣΑΣ.", "ПРИВЕТ,", "x²", "a.b.", "..", "."]
+    words += [form for c in letters[::7] for form in (c, f"AB{c}.", f"{c}x", f"e{c}!")]
+    texts = words + [" ".join(words[i::50]) for i in range(50)]
+    for text, found in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(found, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text

@@ -20,7 +20,9 @@ side. Other columns are ignored. An empty table gives an empty file set.
 
 from __future__ import annotations
 
+import codecs
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -39,7 +41,14 @@ CHUNK_IDS = 1 << 20
 CHUNK_CHARS = 1 << 21
 # Words whose ids a worker process keeps; beyond it the process starts anew.
 KNOWN_WORDS = 600_000
+LEARNT_AT_ONCE = 10_000
 MARKS = frozenset((b".", b",", b":", b";", b"!", b"?"))
+# Latin and Cyrillic letters that are composed and whose lower case is one letter too, unlike that of U+0130.
+PLAIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f\u0400-\u0481\u048a-\u052f]+")
+# The characters by which the tokenizer names bytes: printable ones stand for themselves, the others count up from 256.
+# Spaces are left as they are here, to part words.
+UNNAMED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+BYTE_NAMES = "".join(chr(256 + UNNAMED.index(b)) if b in UNNAMED and b != 32 else chr(b) for b in range(256))
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 
@@ -50,49 +59,56 @@ SCHEMA = ("doc_id long, segment int, before long, n_tokens long, bases binary, w
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, so that a word's ids don't depend on its neighbours.
 
-    Each distinct word then passes through the tokenizer once; the ids of a text are those of its words in order.
+    Each distinct word then passes through the tokenizer once; the ids of a text are those of its words in order. The
+    tokenizer splits a word into runs of letters and of other characters, and works on a lower-case text with a character
+    for each byte. Words of ``PLAIN`` letters are one run each, so thousands of them are brought into that form at once
+    and pass without its slow preparation.
     """
 
     def __init__(self, path: str, known_words: int = KNOWN_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(path)
+        self.of_plain = Tokenizer.from_file(path)
+        self.of_plain.normalizer = normalizers.Sequence([])
+        self.of_plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.known_words = known_words
         self.known: dict[bytes, bytes] = {}
         names = self.tokenizer.get_vocab()
         self.is_end = np.zeros(max(names.values()) + 1, bool)
         self.is_end[[i for name, i in names.items() if name.endswith("</w>")]] = True
 
-    def _ends(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, and how many there are up to the end of each."""
-        if all(map(str.isalpha, words)):
-            # A run of letters gives one word-end id, so the words can pass as one text, which takes half the time.
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.flatnonzero(self.is_end[ids]) + 1
-            if len(ends) == len(words):
-                return ids, ends
-        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return np.array(encoded.ids, "<u4"), np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(words)), "right")
-
-    def _learn(self, words: list[bytes]) -> None:
-        # Letters and one mark after them never share an id, so such words are put together from their parts.
-        marked = [w for w in words if w[-1:] in MARKS and w[:-1].decode("utf-8").isalpha()]
-        parts = {w[:-1] for w in marked} | {w[-1:] for w in marked}
-        self._encode_words(list(set(words).difference(marked).union(parts.difference(self.known))))
-        for w in marked:
-            self.known[w] = self.known[w[:-1]] + self.known[w[-1:]]
-
-    def _encode_words(self, words: list[bytes]) -> None:
-        pairs = [(w, w.decode("utf-8")) for w in words]
-        for letters in (True, False):
-            own = [p for p in pairs if p[1].isalpha() == letters]
-            for i in range(0, len(own), 10_000):
-                part = own[i:i + 10_000]
-                ids, ends = self._ends([text for _, text in part])
-                ids, start = ids.tobytes(), 0
-                for (word, _), end in zip(part, (4 * ends).tolist()):
-                    self.known[word] = ids[start:end]
-                    start = end
+    def _keep(self, words: list[bytes], ids: list[int], ends: np.ndarray) -> None:
+        data, cuts = np.array(ids, "<u4").tobytes(), (4 * ends).tolist()
+        self.known.update(zip(words, [data[a:b] for a, b in zip([0, *cuts], cuts)]))
+
+    def _learn(self, words: set[bytes]) -> None:
+        # Of bytes, only ASCII letters count as alphabetic, which spares most words the pattern.
+        plain, marked, other = {w for w in words if w.isalpha()}, [], []
+        for word in words.difference(plain):
+            body = word[:-1] if word[-1:] in MARKS else word
+            if not body.isalpha() and (body.isascii() or not PLAIN.fullmatch(body.decode("utf-8"))):
+                other.append(word)
+            elif body is word:
+                plain.add(word)
+            else:
+                marked.append(word)
+        # Letters and one mark after them are two runs, so such words are put together from these.
+        plain.update({w[:-1] for w in marked}.difference(self.known))
+        plain = list(plain)
+        other += {w[-1:] for w in marked}.difference(self.known, other)
+        for i in range(0, len(plain), LEARNT_AT_ONCE):
+            part = plain[i:i + LEARNT_AT_ONCE]
+            # Each run ends in an id that is marked as a word's end.
+            text, _ = codecs.charmap_decode(b" ".join(part).decode().lower().encode(), "strict", BYTE_NAMES)
+            ids = self.of_plain.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            self._keep(part, ids, np.flatnonzero(self.is_end[ids]) + 1)
+        for i in range(0, len(other), LEARNT_AT_ONCE):
+            part = other[i:i + LEARNT_AT_ONCE]
+            found = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
+            self._keep(part, found.ids, np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part)), "right"))
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
@@ -100,7 +116,7 @@ class WordEncoder:
         words = set().union(*texts)
         if len(self.known) + len(words) > self.known_words:
             self.known.clear()
-        self._learn(list(words.difference(self.known)))
+        self._learn(words.difference(self.known))
         return [b"".join(map(self.known.__getitem__, t)) for t in texts]
 
 
