@@ -63,3 +63,26 @@ def test_clean_documents(spark, odd_docs, no_docs):
     found = q.clean_documents(odd_docs)
     assert found.columns == odd_docs.columns and found.count() == 0
     assert q.clean_documents(no_docs).count() == 0
+
+
+def test_clean_text_of_many_scripts_stays():
+    """Made-up paragraphs: everyday words of each language, in sentences that end as its script ends them."""
+    texts = {
+        "।": "सुबह नदी के किनारे बच्चे खेलते हैं और बूढ़े लोग धीरे चलते हुए पुराने दिनों की बातें करते हैं",
+        "۔": "صبح دریا کے کنارے بچے کھیلتے ہیں اور بوڑھے لوگ آہستہ چلتے ہوئے پرانے دنوں کی باتیں کرتے ہیں",
+        "؟": "هل يلعب الأطفال كل صباح قرب النهر بينما يمشي الكبار ببطء ويتحدثون عن أيام قديمة وعن بيوتهم في المدينة البعيدة",
+        "։": "առավոտյան երեխաները խաղում են գետի մոտ իսկ մեծերը դանդաղ քայլում են և խոսում են հին օրերի մասին իրենց քաղաքում",
+        "።": "ልጆች ጠዋት በወንዙ ዳር ይጫወታሉ ሽማግሌዎች ደግሞ ቀስ ብለው እየሄዱ ስለ ድሮ ቀናት ያወራሉ ከዚያም ወደ ቤት ይመለሳሉ",
+        "။": "ကလေးများ မနက်တိုင်း မြစ်နား မှာ ကစား ကြသည် လူကြီးများ ဖြည်းဖြည်း လမ်းလျှောက် ရင်း စကား ပြော ကြသည်",
+        "។": "ក្មេងៗ លេង នៅ ក្បែរ ទន្លេ រៀងរាល់ ព្រឹក ហើយ មនុស្ស ចាស់ ដើរ យឺតៗ និយាយ អំពី ថ្ងៃ មុន",
+        "": "เด็กๆ เล่น อยู่ ริม แม่น้ำ ทุก เช้า และ คนแก่ เดิน ช้าๆ พูดคุย เรื่อง วันเก่า ใน เมือง",
+    }
+    for mark, text in texts.items():
+        words = text.split()
+        paragraph = "\n".join(" ".join(words[i:] + words[:i]) + mark for i in (0, 5, 11))
+        # Three short lines, then one long one.
+        short = "\n".join(" ".join(words[i:i + 6]) + mark for i in range(0, len(words), 6)) + "\n" + " ".join(words[::-1]) + mark
+        for sample in (short, paragraph.replace("\n", " ")):
+            verdict = q.judge(sample)
+            assert verdict[5] == verdict[0], (mark, sample)
+        assert q.judge(short)[7], mark

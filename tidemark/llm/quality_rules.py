@@ -2,7 +2,7 @@
 
 Every line with a word is judged by three rules:
 
-* punctuation: its last word ends a sentence with a single mark, and few of its words hold symbols or shout; in a long
+* punctuation: its last word ends a sentence with a single mark, if its script has any, and few of its words hold symbols or shout; in a long
   line, an unfinished sentence may follow if it is at most ``MOST_UNENDED`` (half) of the line's words
 * navigation: it isn't a list of entries between bars or angle brackets
 * boilerplate: it holds at most one of ``BOILERPLATE``'s phrases for every ``LONG_LINE`` words, so none if it is short
@@ -40,8 +40,13 @@ MOST_UNENDED = 0.5
 # Share of a line's words that may hold a symbol, a repeated mark or only capitals.
 MOST_NOISY = 0.3
 SYMBOLS = b"#*$%&|<>"
-ENDINGS = (b".", b"!", b"?", b":", b";", b'"', b"'", b")", "…".encode(), "”".encode(), "»".encode(), "。".encode(),
-           "！".encode(), "？".encode())
+# Sentence marks and closing quotes of the Latin, Greek and Cyrillic scripts, then those of Chinese and Japanese, Indic
+# scripts, Arabic and Urdu, Armenian, Ethiopic, Burmese, Khmer and Tibetan.
+ENDINGS = tuple(mark.encode() for mark in (
+    ".", "!", "?", ":", ";", '"', "'", ")", "…", "”", "“", "’", "»", "«", "。", "！", "？", "」", "』", "）", "।", "॥", "۔", "؟", "։", "።",
+    "፧", "။", "។", "៕", "།"))
+# First two bytes of Thai and Lao letters: these scripts have no mark for the end of a sentence.
+UNMARKED = (b"\xe0\xb8", b"\xe0\xb9", b"\xe0\xba", b"\xe0\xbb")
 SEPARATORS = (b"|", b">", b"<", "»".encode(), "·".encode(), "•".encode())
 # Phrases of page furniture, in lower case. They count as whole words only: "sign in" isn't in "design in oak".
 BOILERPLATE = (
@@ -85,9 +90,13 @@ def count_phrases(line: bytes) -> int:
     return len(PHRASE.findall(low.decode("utf-8", "surrogatepass")))
 
 
+def ends_sentence(word: bytes) -> bool:
+    return word.endswith(ENDINGS) or word[-3:-1] in UNMARKED
+
+
 def line_passes(line: bytes, words: list[bytes]) -> bool:
     """Whether a line with these words passes the punctuation, navigation and boilerplate rules."""
-    unended = next((i for i, word in enumerate(reversed(words)) if word.endswith(ENDINGS)), len(words))
+    unended = next((i for i, word in enumerate(reversed(words)) if ends_sentence(word)), len(words))
     if unended > (MOST_UNENDED * len(words) if len(words) >= LONG_LINE else 0):
         return False
     if sum(line.count(s) for s in SEPARATORS) * 4 > len(words):
