@@ -48,3 +48,8 @@ def test_odd_documents(odd_docs, no_docs):
     assert all(r.taken == 0 for r in plan if r.doc_id < 3)
     assert m.mix(odd_docs).columns == odd_docs.columns
     assert m.plan_mix(no_docs).count() == m.mix(no_docs).count() == 0
+
+
+def test_sources_of_the_documents_at_hand_reach_their_targets(spark, sf001):
+    plan = m.document_mix(spark, sf001).groupBy("source_size", "target").sum("taken").collect()
+    assert len(plan) > 5 and all(abs(r[2] / r.target - 1) < 0.02 for r in plan)

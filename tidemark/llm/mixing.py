@@ -8,8 +8,9 @@ source and similar size do this side by side, each leaving one undecided documen
 next level, and so on up a tree. So a source takes almost exactly the expected number of documents in every
 range of sizes, which independent draws don't achieve.
 
-Still, one very long document more or less can move a small source far from its target. So long documents, those
-whose size squared exceeds their source's, are rounded first; the others then share what is left of the target.
+Still, one very long document more or less can move a small source far from its target. So documents are rounded in
+stages, the longest first, by the powers of their source's size in ``STAGES`` that their own size exceeds. Each stage
+shares what the ones before it left of the target, and so makes up for their misses.
 
 All random choices are hashes of doc_ids, so a rerun takes the same documents.
 
@@ -28,6 +29,7 @@ from tidemark.llm.tables import read_table, stored
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 GROUP = 128
+STAGES = (0.8, 0.7, 0.6, 0.5)
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -120,17 +122,20 @@ def plan_mix(docs: DataFrame, most_copies: int = MOST_COPIES, group: int = GROUP
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), most_copies)
     targets = stored(spark, targets.withColumnRenamed("source", "_source"), "mix_targets")
     own_target = F.col("source").eqNullSafe(F.col("_source"))
-    each = sizes.join(targets, own_target).withColumn("long", F.col("size") * F.col("size") > F.col("source_size"))
-
-    copies = _expected(F.col("target"), F.col("source_size"), most_copies)
-    long = stored(spark, round_copies(each.where("long").select("source", "doc_id", "size", copies.alias("copies")), group),
-                  "mix_long")
-    used = long.groupBy(F.col("source").alias("_from")).agg(F.sum("size").alias("_size"), F.sum(F.col("size") * F.col("copies")).alias("_words"))
-    left = targets.join(used, F.col("_source").eqNullSafe(F.col("_from")), "left").select(
-        "_source", _expected(F.col("target") - F.coalesce("_words", F.lit(0)),
-                             F.col("source_size") - F.coalesce("_size", F.lit(0)), most_copies).alias("copies"))
-    short = each.where("not long").drop("_source").join(stored(spark, left, "mix_left"), own_target)
-    rounded = long.union(round_copies(short.select("source", "doc_id", "size", "copies"), group))
+    stage = sum(((F.col("size") <= F.pow("source_size", F.lit(power))).cast("int") for power in STAGES), F.lit(0))
+    each = sizes.join(targets, own_target).withColumn("stage", stage).select("source", "doc_id", "size", "stage")
+    left = targets.select("_source", F.col("target").alias("_words"), F.col("source_size").alias("_size"))
+    rounded = each.limit(0).select("source", "doc_id", "size", F.lit(0).alias("copies"))
+    for (number,) in sorted(each.select("stage").distinct().collect()):
+        copies = _expected(F.col("_words"), F.col("_size"), most_copies)
+        own = each.where(F.col("stage") == number).join(left, own_target).select("source", "doc_id", "size", copies.alias("copies"))
+        own = stored(spark, round_copies(own, group), "mix_rounded")
+        rounded = rounded.union(own)
+        used = own.groupBy(F.col("source").alias("_from")).agg(
+            F.sum("size").alias("_used"), F.sum(F.col("size") * F.col("copies")).alias("_taken"))
+        left = stored(spark, left.join(used, F.col("_source").eqNullSafe(F.col("_from")), "left").select(
+            "_source", (F.col("_words") - F.coalesce("_taken", F.lit(0))).alias("_words"),
+            (F.col("_size") - F.coalesce("_used", F.lit(0))).alias("_size")), "mix_left")
     return rounded.join(targets, own_target).select(
         "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
