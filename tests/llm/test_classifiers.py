@@ -62,3 +62,9 @@ def test_severity(labelled, odd_docs, no_docs):
     assert len(found) == 10 and found[0].severity == 0 and not found[1].toxic
     assert toxicity.train(labelled, fold.select("doc_id", "toxic").where("toxic = 0")) is None
     assert toxicity.score(no_docs, None).count() == 0
+
+
+def test_text_without_a_letter_has_no_language():
+    model = language_id.LanguageModel(["de"], np.ones(language_id.BUCKETS), np.ones((language_id.BUCKETS, 1)), 1.0)
+    assert model.predict("\u00bd \u00b2 \u2460 12_3") == ("und", 0.0)
+    assert model.predict("\u00bd \u00b2 a")[0] == "de"

@@ -16,7 +16,6 @@ Repeated rows each keep a row. Other columns are ignored. An empty table gives a
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +31,6 @@ SAMPLE = 700
 EPOCHS = 3
 RATE, SMOOTHING, L1, L2 = 0.5, 1.0, 0.02, 0.001
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # Characters hashed at once: bounds the memory that a very long text takes.
 CHUNK = 1 << 20
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -122,7 +120,7 @@ class LanguageModel:
         self.languages, self.idf, self.weights, self.divisor = languages, idf, weights.astype(np.float32), divisor
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         at, values = vector(text, self.idf)
         likely = softmax(values @ self.weights[at] / self.divisor)
