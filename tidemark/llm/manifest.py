@@ -200,7 +200,8 @@ def verify(docs: DataFrame, found: dict[str, Column] | None = None) -> DataFrame
     tree = F.coalesce(F.concat(F.lit("="), "lang"), F.lit(""))
     leaves = docs.select(tree.alias("tree"), F.col("doc_id").cast("long").alias("doc_id"), leaf_hash(recorded).alias("hash"),
                          leaf_hash(recorded | (found or {})).alias("found"))
-    grown = grow(numbered(leaves, ["doc_id", "hash"]), ["doc_id", "found"])
+    # Stored before they are sorted, which would otherwise hash every text twice: to find the ranges, and to fill them.
+    grown = grow(numbered(stored(spark, leaves, "manifest_hashes"), ["doc_id", "hash"]), ["doc_id", "found"])
     blocks = stored(spark, block_witnesses(grown).withColumnRenamed("top", "subroot"), "manifest_paths")
     subroots = blocks.groupBy("tree").agg(F.first("subroot").alias("hash")).select(F.lit("").alias("tree"), F.col("tree").alias("name"), "hash")
     top = full_witnesses(numbered(subroots, ["name"]), "name") \
