@@ -6,10 +6,9 @@ more than ``cap`` records, and within a partition later offsets never go to an
 earlier batch. Records are numbered in (topic, partition, offset) order and the
 number divided by ``cap`` is the batch.
 
-The numbering is computed without a global sort: per-partition counts give each
-partition's first number, per-block counts within a partition give each
-offset block's first number, and a row number within the block completes it.
-Only the count tables, one row per partition or block, are ordered whole.
+The numbering is computed without a global sort, from running totals in levels: the records before a record in its
+offset block, those in the blocks before it in its partition, and those in the partitions before it. So a task orders the
+records of one block, the block counts of one partition, or one count per partition.
 """
 
 from __future__ import annotations
@@ -17,20 +16,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequences import DEFAULT_BLOCK, offset_block
+from tidemark.operators.sequences import DEFAULT_BLOCK, with_sums_before
+
+PART = ["topic", "partition"]
+
+
+def number_in_partition(records: DataFrame, alias: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``alias``: 0-based position of each record in its topic partition, by offset."""
+    counted = with_sums_before(records.withColumn("_one", F.lit(1)), PART, "offset", {alias: "_one"}, block_size=block_size)
+    return counted.drop("_one")
 
 
 def number_records(records: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Add ``seq``: 0-based position of each record in (topic, partition, offset) order."""
-    blocked = records.withColumn("_blk", offset_block("offset", block_size))
-    counts = blocked.groupBy("topic", "partition", "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    everything = Window.orderBy("topic", "partition", "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    bases = counts.select("topic", "partition", "_blk",
-                          F.coalesce(F.sum("_n").over(everything), F.lit(0)).alias("_base"))
-    within = Window.partitionBy("topic", "partition", "_blk").orderBy("offset")
-    return (blocked.join(bases, ["topic", "partition", "_blk"])
-            .withColumn("seq", F.col("_base") + F.row_number().over(within) - 1)
-            .drop("_blk", "_base"))
+    before = Window.orderBy(*PART).rowsBetween(Window.unboundedPreceding, -1)
+    starts = records.groupBy(*PART).agg(F.count(F.lit(1)).alias("_n")) \
+        .select(*PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return (number_in_partition(records, "_place", block_size).join(starts, PART)
+            .withColumn("seq", F.col("_start") + F.col("_place")).drop("_start", "_place"))
 
 
 def plan_batches(records: DataFrame, cap: int, block_size: int = DEFAULT_BLOCK) -> DataFrame:

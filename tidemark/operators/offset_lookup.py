@@ -1,31 +1,26 @@
 """Offset lookups per log partition, for many consumers at once.
 
-Two questions a consumer's start and stop times raise, answered for a table of
-requests without pairing any request with all records of a partition:
+Two questions that a consumer's start and stop times raise:
 
-* :func:`first_offset_at_or_after`: the least offset whose timestamp is at or
-  after a time. Records are summarised per minute bucket; a request takes the
-  least offset of all later buckets (a window over the bucket summaries, whose
-  number is bounded by the time span) and the least qualifying offset within
-  its own bucket (a join on that one bucket).
+* :func:`first_offset_at_or_after`: the least offset whose timestamp is at or after a time;
 * :func:`count_below`: how many records, and valid ones, lie below an offset.
-  Records are summarised per offset block; a bound takes the counts of all
-  earlier blocks and counts the records of its own block directly.
+
+The times or offsets asked for are merged into the records and sorted with them, and a running minimum or count gives
+the answer at their place. So nothing that is asked is ever paired with records, and the work is one pass over the
+records in blocks (:mod:`tidemark.operators.sequences`), however many consumers ask.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequences import DEFAULT_BLOCK, offset_block
+from tidemark.operators.sequences import DEFAULT_BLOCK, with_least_from_here, with_sums_before
 
-BUCKET_US = 60_000_000
+MINUTE_US = 60_000_000
 PART = ["topic", "partition"]
-
-
-def _bucket(ts) -> F.Column:
-    return F.floor(F.unix_micros(ts) / F.lit(BUCKET_US)).cast("bigint")
+# Stands for "to the end" where an offset may be null.
+LAST_OFFSET = (1 << 63) - 1
 
 
 def first_offset_at_or_after(records: DataFrame, requests: DataFrame) -> DataFrame:
@@ -34,21 +29,12 @@ def first_offset_at_or_after(records: DataFrame, requests: DataFrame) -> DataFra
     ``records``: distinct (topic, partition, offset, timestamp). ``requests``:
     (req_id, topic, at). ``offset_at`` is null when no record qualifies.
     """
-    rec = records.withColumn("_b", _bucket(F.col("timestamp")))
-    per_bucket = rec.groupBy(*PART, "_b").agg(F.min("offset").alias("_mo"))
-    partitions = per_bucket.select(*PART).distinct()
-    req = requests.withColumn("_b", _bucket(F.col("at"))).join(partitions, "topic")
-    rows = (per_bucket.select(*PART, "_b", F.lit(0).alias("_kind"), "_mo", F.lit(None).cast("string").alias("req_id"))
-            .unionByName(req.select(*PART, "_b", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_mo"),
-                                    F.col("req_id").cast("string"))))
-    later = Window.partitionBy(*PART).orderBy("_b", "_kind").rowsBetween(1, Window.unboundedFollowing)
-    later_min = (rows.withColumn("_later", F.min("_mo").over(later)).where(F.col("_kind") == 1)
-                 .select("req_id", *PART, "_later"))
-    same = (rec.join(req.select("req_id", *PART, "_b", "at"), [*PART, "_b"])
-            .where(F.col("timestamp") >= F.col("at"))
-            .groupBy("req_id", *PART).agg(F.min("offset").alias("_same")))
-    return (later_min.join(same, ["req_id", *PART], "left")
-            .select("req_id", *PART, F.least("_same", "_later").alias("offset_at")))
+    asked = requests.join(records.select(*PART).distinct(), "topic")
+    # A request stands before the records of its very time, which qualify.
+    rows = records.select(*PART, F.unix_micros("timestamp").alias("_at"), F.lit(1).alias("_tie"), "offset").unionByName(
+        asked.select(*PART, F.unix_micros("at").alias("_at"), F.lit(0).alias("_tie"), "req_id"), allowMissingColumns=True)
+    found = with_least_from_here(rows, PART, "_at", "offset", "offset_at", "_tie", MINUTE_US)
+    return found.where(F.col("_tie") == 0).select("req_id", *PART, "offset_at")
 
 
 def count_below(records: DataFrame, bounds: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
@@ -57,21 +43,8 @@ def count_below(records: DataFrame, bounds: DataFrame, block_size: int = DEFAULT
     ``records``: distinct (topic, partition, offset, valid). A null ``below``
     counts the whole partition.
     """
-    rec = records.withColumn("_blk", offset_block("offset", block_size))
-    blocks = rec.groupBy(*PART, "_blk").agg(F.count(F.lit(1)).alias("_n"), F.count_if("valid").alias("_v"))
-    big = F.lit((1 << 62) // block_size).cast("bigint")
-    b = bounds.withColumn("_blk", F.coalesce(offset_block("below", block_size), big))
-    rows = (blocks.select(*PART, "_blk", F.lit(1).alias("_kind"), "_n", "_v",
-                          F.lit(None).cast("string").alias("bound_id"))
-            .unionByName(b.select(*PART, "_blk", F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_n"),
-                                  F.lit(None).cast("long").alias("_v"), F.col("bound_id").cast("string"))))
-    before = Window.partitionBy(*PART).orderBy("_blk", "_kind").rowsBetween(Window.unboundedPreceding, -1)
-    full = (rows.withColumn("_nb", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-            .withColumn("_vb", F.coalesce(F.sum("_v").over(before), F.lit(0)))
-            .where(F.col("_kind") == 0).select("bound_id", *PART, "_nb", "_vb"))
-    partial = (rec.join(b.where(F.col("below").isNotNull()).select("bound_id", *PART, "_blk", "below"), [*PART, "_blk"])
-               .where(F.col("offset") < F.col("below"))
-               .groupBy("bound_id", *PART).agg(F.count(F.lit(1)).alias("_np"), F.count_if("valid").alias("_vp")))
-    return (full.join(partial, ["bound_id", *PART], "left")
-            .select("bound_id", *PART, (F.col("_nb") + F.coalesce("_np", F.lit(0))).alias("records_below"),
-                    (F.col("_vb") + F.coalesce("_vp", F.lit(0))).alias("valid_below")))
+    rows = records.select(*PART, "offset", F.lit(1).alias("_one"), F.col("valid").cast("int").alias("_valid")).unionByName(
+        bounds.select(*PART, F.coalesce("below", F.lit(LAST_OFFSET)).alias("offset"), F.lit(0).alias("_one"),
+                      F.lit(0).alias("_valid"), "bound_id"), allowMissingColumns=True)
+    counted = with_sums_before(rows, PART, "offset", {"records_below": "_one", "valid_below": "_valid"}, "_one", block_size)
+    return counted.where(F.col("_one") == 0).select("bound_id", *PART, "records_below", "valid_below")

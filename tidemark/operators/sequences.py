@@ -62,3 +62,37 @@ def with_running_max_before(df: DataFrame, keys: list[str], order: str, value: s
     return (rows.join(carried, on=[*keys, "_blk"], how="left")
             .withColumn(alias, F.greatest("_max_in", "_max_before"))
             .drop("_blk", "_max_in", "_max_before"))
+
+
+def _in_blocks(df: DataFrame, keys: list[str], order: str, tie: str | None, block_size: int, descending: bool):
+    """``df`` with its ``_blk``, the window of a block's rows and the window of a key's blocks, both in order."""
+    direction = F.desc if descending else F.asc
+    inner = Window.partitionBy(*keys, "_blk").orderBy(direction(order), *([direction(tie)] if tie else []))
+    across = Window.partitionBy(*keys).orderBy(direction("_blk")).rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumn("_blk", _block(order, block_size)), inner, across
+
+
+def with_sums_before(df: DataFrame, keys: list[str], order: str, sums: dict[str, str], tie: str | None = None,
+                     block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add, for each alias of ``sums``, the sum of its column over earlier rows of the same ``keys``.
+
+    Rows are ordered by ``order``, then by ``tie``.
+    """
+    blocked, inner, across = _in_blocks(df, keys, order, tie, block_size, descending=False)
+    before = inner.rowsBetween(Window.unboundedPreceding, -1)
+    rows = blocked.withColumns({f"_in_{a}": F.coalesce(F.sum(c).over(before), F.lit(0)) for a, c in sums.items()})
+    totals = blocked.groupBy(*keys, "_blk").agg(*[F.sum(c).alias(f"_sum_{a}") for a, c in sums.items()])
+    carried = totals.select(*keys, "_blk", *[F.coalesce(F.sum(f"_sum_{a}").over(across), F.lit(0)).alias(f"_before_{a}") for a in sums])
+    return (rows.join(carried, on=[*keys, "_blk"]).withColumns({a: F.col(f"_in_{a}") + F.col(f"_before_{a}") for a in sums})
+            .drop("_blk", *[f"_in_{a}" for a in sums], *[f"_before_{a}" for a in sums]))
+
+
+def with_least_from_here(df: DataFrame, keys: list[str], order: str, value: str, alias: str, tie: str | None = None,
+                         block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``alias``: the least ``value`` among this row and later ones of the same ``keys``, by ``order`` and ``tie``."""
+    blocked, inner, across = _in_blocks(df, keys, order, tie, block_size, descending=True)
+    rows = blocked.withColumn("_min_in", F.min(value).over(inner.rowsBetween(Window.unboundedPreceding, 0)))
+    least = blocked.groupBy(*keys, "_blk").agg(F.min(value).alias("_bmin"))
+    carried = least.select(*keys, "_blk", F.min("_bmin").over(across).alias("_min_after"))
+    return (rows.join(carried, on=[*keys, "_blk"]).withColumn(alias, F.least("_min_in", "_min_after"))
+            .drop("_blk", "_min_in", "_min_after"))

@@ -91,8 +91,8 @@ def group_consumption_audit(spark: SparkSession, tables: str) -> DataFrame:
         (F.col("passed") - F.col("once") - F.col("again")).alias("skipped"), (size - F.col("passed")).alias("pending"))
 
 
-# Reference statement in DuckDB SQL over the tables, for tests.
-GROUP_CONSUMPTION_AUDIT_SQL = """
+# Reference statements in DuckDB SQL over the tables, for tests. The first gives the sessions that read each offset.
+READS_SQL = """
 WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM log_records),
 c AS (SELECT DISTINCT o.group_id, o.topic, o."partition", o.session_id, o.committed_offset, o.committed_at,
              s.started_at, lower(trim(s.offset_reset)) IN ('earliest', 'smallest') AS oldest
@@ -112,8 +112,9 @@ ranges AS (SELECT s.*, coalesce(p.lo, f.lo) AS lo FROM s
            LEFT JOIN fresh f USING (group_id, topic, "partition", session_id)),
 reads AS (SELECT g.group_id, r.topic, r."partition", r."offset", count(*) AS n
           FROM ranges g JOIN r ON g.topic = r.topic AND g."partition" = r."partition"
-                              AND r."offset" >= g.lo AND r."offset" < g.hi GROUP BY ALL),
-g AS (SELECT group_id, topic, "partition", max(committed_offset) AS top FROM c GROUP BY ALL)
+                              AND r."offset" >= g.lo AND r."offset" < g.hi GROUP BY ALL)"""
+GROUP_CONSUMPTION_AUDIT_SQL = READS_SQL + """
+, g AS (SELECT group_id, topic, "partition", max(committed_offset) AS top FROM c GROUP BY ALL)
 SELECT g.group_id, g.topic, g."partition", count(r."offset") AS records, count(*) FILTER (WHERE n = 1) AS read_once,
        count(*) FILTER (WHERE n > 1) AS read_again,
        count(*) FILTER (WHERE n IS NULL AND r."offset" < top) AS skipped,
