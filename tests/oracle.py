@@ -17,7 +17,8 @@ def duck_rows(tables: str, sql: str):
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(tables, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

@@ -66,20 +66,22 @@ def offset_group() -> list[Column]:
 def log_summary(rows: DataFrame, window_ms: int = WINDOW_MS, keys: list[str] | None = None) -> DataFrame:
     """As :func:`window_summary`, over log rows with their verdict that may hold copies.
 
-    ``keys`` are of topic and partition.
+    ``keys`` are the topic, the partition, or columns of few values that follow from a record's time.
     """
+    keys = keys or []
+    of_time = [k for k in keys if k not in ("topic", "partition")]
     valid = F.col("reason").isNull()
     first = F.struct(*[F.col(c) for c in FIRST_ORDER], F.col("raw"), F.col("message"), F.col("uid"),
                      epoch_ms(F.col("timestamp")).alias("ms"))
-    return (rows.groupBy(bucket_start_ms(F.col("timestamp"), window_ms).alias("window_start_ms"), *offset_group())
+    return (rows.groupBy(bucket_start_ms(F.col("timestamp"), window_ms).alias("window_start_ms"), *offset_group(), *of_time)
             .agg(seen_offsets(valid).alias("_seen"), F.min(F.when(valid, first)).alias("first"))
-            .groupBy("window_start_ms", *(keys or []))
+            .groupBy("window_start_ms", *keys)
             .agg(F.sum(F.bitmap_count("_seen")).alias("message_count"), F.min("first").alias("first"))
             .where(F.col("message_count") > 0))
 
 
-def report_columns(summary: DataFrame, window_ms: int = WINDOW_MS, keys: list[str] | None = None,
-                   factor: int = SCORE_FACTOR) -> DataFrame:
+def report_columns(summary: DataFrame, window_ms: int | Column = WINDOW_MS, keys: list[str] | None = None,
+                   factor: int | Column = SCORE_FACTOR) -> DataFrame:
     """Turn a :func:`window_summary` into report rows."""
     keys = keys or []
     return summary.select(

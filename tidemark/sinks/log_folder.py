@@ -25,13 +25,14 @@ from tidemark.schemas import ENVELOPE, ENVELOPE_COLUMNS
 FILE_OFFSETS = 1 << 22
 
 
-def write_log(records: DataFrame, path: str, file_offsets: int = FILE_OFFSETS, regroup: bool = True) -> None:
-    """Write envelope rows as a log folder at ``path``, replacing what was there.
+def write_log(records: DataFrame, path: str, file_offsets: int = FILE_OFFSETS, regroup: bool = True,
+              more: tuple[str, ...] = ()) -> None:
+    """Write envelope rows, and ``more`` columns, as a log folder at ``path``, replacing what was there.
 
     ``regroup=False`` skips the shuffle for rows whose tasks already hold
     contiguous offset ranges of each partition, as generated rows do.
     """
-    rows = records.select(*ENVELOPE_COLUMNS)
+    rows = records.select(*ENVELOPE_COLUMNS, *more)
     if regroup:
         rows = rows.repartition("topic", "partition", offset_block("offset", file_offsets))
     (rows.sortWithinPartitions("topic", "partition", "offset")
