@@ -1,7 +1,7 @@
 """Payload checks and conversions, all as built-in Spark expressions.
 
 A payload is the UTF-8 text of one JSON object such as
-``{"message": 1, "uid":"dde09b16-248b-4a2b-8936-109c72eb64cc"}``. The parser is
+``{"message": 1, "uid":"0f1e2d3c-4b5a-4697-8897-a6b5c4d3e2f1"}``. The parser is
 lenient in the ways producers are: names may be unquoted, names and strings may
 be single-quoted, other members are ignored and a repeated name keeps its last
 value. It is strict where a consumer would otherwise mis-read data: the text

@@ -51,12 +51,15 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], value: Colum
 
 
 def with_running_max_before(df: DataFrame, keys: list[str], order: str, value: str, alias: str,
-                            block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Add ``alias``: the greatest ``value`` among rows of the same ``keys`` with a lower ``order``."""
+                            block_size: int = DEFAULT_BLOCK, raw: DataFrame | None = None) -> DataFrame:
+    """Add ``alias``: the greatest ``value`` among rows of the same ``keys`` with a lower ``order``.
+
+    ``raw`` may give the same rows with copies, which cost less to read again than to deduplicate again.
+    """
     blocked = df.withColumn("_blk", _block(order, block_size))
     inner = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     rows = blocked.withColumn("_max_in", F.max(value).over(inner))
-    block_max = blocked.groupBy(*keys, "_blk").agg(F.max(value).alias("_bmax"))
+    block_max = (df if raw is None else raw).groupBy(*keys, _block(order, block_size).alias("_blk")).agg(F.max(value).alias("_bmax"))
     across = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carried = block_max.select(*keys, "_blk", F.max("_bmax").over(across).alias("_max_before"))
     return (rows.join(carried, on=[*keys, "_blk"], how="left")

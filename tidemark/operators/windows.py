@@ -80,6 +80,31 @@ def log_summary(rows: DataFrame, window_ms: int = WINDOW_MS, keys: list[str] | N
             .where(F.col("message_count") > 0))
 
 
+def seen_words(records: DataFrame, keys: list[str], first: bool = True) -> DataFrame:
+    """Which offsets of some valid records, copies included, were seen per ``keys``; with ``first`` also the first record.
+
+    A row stands for 64 neighbouring offsets of a partition, the bits of ``seen``. That is far less than a bitmap where
+    keys share a partition's records between them, as uids do.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("offset").bitwiseAND(F.lit(63)).cast("int"))
+    record = F.struct(*FIRST_ORDER, "raw", "message", "uid", epoch_ms(F.col("timestamp")).alias("ms")).alias("first")
+    return merge_words(records.select(
+        *keys, F.col("topic").alias("_topic"), F.col("partition").alias("_partition"),
+        F.shiftright("offset", 6).alias("_word"), bit.alias("seen"), *[record] * first), keys)
+
+
+def merge_words(words: DataFrame, keys: list[str]) -> DataFrame:
+    """The union of :func:`seen_words` of several sets of records, which may overlap."""
+    first = [F.min("first").alias("first")] * ("first" in words.columns)
+    return words.groupBy(*keys, "_topic", "_partition", "_word").agg(F.bit_or("seen").alias("seen"), *first)
+
+
+def word_summary(words: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys``, ``message_count`` and ``first``, if there is one, from merged :func:`seen_words`."""
+    first = [F.min("first").alias("first")] * ("first" in words.columns)
+    return words.groupBy(*keys).agg(F.sum(F.bit_count("seen")).cast("bigint").alias("message_count"), *first)
+
+
 def report_columns(summary: DataFrame, window_ms: int | Column = WINDOW_MS, keys: list[str] | None = None,
                    factor: int | Column = SCORE_FACTOR) -> DataFrame:
     """Turn a :func:`window_summary` into report rows."""

@@ -20,7 +20,7 @@ from tidemark.config import (GENERATED_PARTITIONS, MAIN_TOPIC, MESSAGE_BOUND, PO
                              job_dir, work_root)
 from tidemark.functions.payload import with_payload, wire_format
 from tidemark.functions.uids import normalised_uid, random_uuid, uniform_index
-from tidemark.sinks.log_folder import write_log
+from tidemark.sinks.log_folder import read_log_folder, write_log
 from tidemark.sources.tables import read_log
 
 # Candidates tried per pool slot in one round; a slot whose candidates are all
@@ -126,7 +126,7 @@ def generate_and_publish(spark: SparkSession, tables: str, n: int = MESSAGE_BOUN
                          topic: str = MAIN_TOPIC, partitions: int = GENERATED_PARTITIONS,
                          start: str = DEFAULT_START, seed: int = SEED, path: str | None = None,
                          step: int = PROGRESS_STEP) -> DataFrame:
-    """Generate ``n``-1 messages, publish them as a log folder, and return the published rows.
+    """Generate ``n``-1 messages, publish them as a log folder, and return its rows with what their payloads hold.
 
     Progress is observed while the log is written and stored beside it as a
     ``progress`` table: a mark per ``step`` messages and the true total.
@@ -144,7 +144,7 @@ def generate_and_publish(spark: SparkSession, tables: str, n: int = MESSAGE_BOUN
                                                       (F.col("id") * step).alias("pushed"))
     total = spark.range(1).select(F.lit("total").alias("kind"), F.lit(seen["total"]).cast("bigint").alias("pushed"))
     marks.unionByName(total).write.mode("overwrite").parquet(progress_path(path))
-    return rows
+    return with_payload(read_log_folder(spark, path)).select(*rows.columns)
 
 
 def publish_progress(spark: SparkSession, tables: str, n: int = MESSAGE_BOUND, step: int = PROGRESS_STEP,

@@ -147,9 +147,9 @@ def report_upsert(spark: SparkSession, tables: str, path: str | None = None,
     """Merge the main topic's windows, then the canary's twice, into one report table."""
     path = path or os.path.join(job_dir(spark, "report_upsert"), "report")
     table = ReportTable(path, window_ms)
-    records = read_records(read_log(spark, tables))
-    for run, topic in (("main", MAIN_TOPIC), ("canary", CANARY_TOPIC), ("canary", CANARY_TOPIC)):
-        table.merge_run(keep_valid(records.where(F.col("topic") == topic)).drop("reason"), run)
+    records = read_rows(read_log(spark, tables))
+    for run, topic in ((0, MAIN_TOPIC), (1, CANARY_TOPIC), (1, CANARY_TOPIC)):
+        table.merge_run(keep_valid(records.where(F.col("topic") == topic)), run)
     return table.read(spark)
 
 

@@ -28,9 +28,8 @@ def dedupe_redelivered(spark: SparkSession, tables: str) -> DataFrame:
 def late_records(spark: SparkSession, tables: str, threshold_ms: int = 1000,
                  block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Records whose timestamp is at least ``threshold_ms`` behind an earlier offset of their partition."""
-    records = read_records(read_log(spark, tables), KEY + ["timestamp"])
-    ahead = with_running_max_before(records, ["topic", "partition"], "offset", "timestamp", "ahead_ts",
-                                    block_size)
+    log = read_log(spark, tables).select(*KEY, "timestamp")
+    ahead = with_running_max_before(log.distinct(), ["topic", "partition"], "offset", "timestamp", "ahead_ts", block_size, log)
     lateness = (F.unix_micros(F.col("ahead_ts")) - F.unix_micros(F.col("timestamp")))
     lateness_ms = F.floor(lateness / F.lit(1000)).cast("bigint")
     return (ahead.withColumn("lateness_ms", lateness_ms)
@@ -68,15 +67,13 @@ def timestamp_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def utf8_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Per topic: null values, invalid UTF-8, non-ASCII text and plain ASCII payloads."""
-    records = read_log(spark, tables).select(*KEY, "value").distinct()
     text = F.col("value").cast("string")
-    valid_utf8 = F.is_valid_utf8(text)
-    non_ascii = valid_utf8 & text.rlike("[^\\x00-\\x7F]")
-    return (records.groupBy("topic")
-            .agg(F.count_if(F.col("value").isNull()).alias("null_values"),
-                 F.count_if(F.col("value").isNotNull() & ~valid_utf8).alias("invalid_utf8"),
-                 F.count_if(F.col("value").isNotNull() & non_ascii).alias("non_ascii"),
-                 F.count_if(F.col("value").isNotNull() & valid_utf8 & ~text.rlike("[^\\x00-\\x7F]")).alias("ascii")))
+    kind = (F.when(F.col("value").isNull(), "null_values").when(~F.is_valid_utf8(text), "invalid_utf8")
+            .when(text.rlike("[^\\x00-\\x7F]"), "non_ascii").otherwise("ascii"))
+    # Judged before copies are dropped, so that only the verdicts are shuffled.
+    records = read_log(spark, tables).select(*KEY, kind.alias("kind")).distinct()
+    return records.groupBy("topic").agg(*[F.count_if(F.col("kind") == name).alias(name)
+                                          for name in ("null_values", "invalid_utf8", "non_ascii", "ascii")])
 
 
 def payload_size_profile(spark: SparkSession, tables: str) -> DataFrame:

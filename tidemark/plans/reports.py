@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.payload import canonical_json, with_payload
 from tidemark.functions.report_text import (EXAMPLE, EXPECTED, PROCESSED, PROCESSING, RECOVERED,
                                             labelled_integer, labelled_value, report_lines)
+from tidemark.operators.ranks import exact_percentiles
 from tidemark.plans.verdict_sql import canonical_sql, verdicts_cte
 from tidemark.sources.tables import read_reports, read_sessions
 
@@ -62,6 +63,28 @@ def session_throughput(spark: SparkSession, tables: str) -> DataFrame:
                     rate.alias("throughput")))
 
 
+def engine_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Per client kind, window length and score factor: message rate, and how long after a window's end its report came.
+
+    A ``dataflow`` client starts its clock with the window's first message, so the window's length is taken off there.
+    """
+    settings = ["client", "window_ms", "score_factor"]
+    sessions = read_sessions(spark, tables).select("session_id", *settings)
+    late = F.when(F.col("client") == "dataflow", F.col("expected_ms")).otherwise(0)
+    reports = complete_reports(spark, tables).join(sessions, "session_id") \
+        .select("session_id", *settings, "expected_ms", "message_count", (F.col("processing_ms") - late).alias("delay_ms"))
+    expected = F.sum("expected_ms")
+    totals = reports.groupBy(*settings, "session_id").agg(
+        F.sum("message_count").alias("messages"), expected.alias("expected_ms"),
+        F.count_if(F.col("delay_ms") > F.col("expected_ms")).alias("behind")).groupBy(*settings).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("messages").cast("bigint").alias("messages"),
+        F.when(expected > 0, F.sum("messages") / (expected / F.lit(1000.0))).alias("messages_per_s"), F.sum("behind").alias("behind"))
+    delays = exact_percentiles(reports, settings, "delay_ms", {"p50_delay_ms": 50, "p99_delay_ms": 99}, "reports")
+    return totals.join(delays, settings).select(
+        *settings, "sessions", "reports", "messages", "messages_per_s", "p50_delay_ms", "p99_delay_ms",
+        (F.col("behind") / F.col("reports")).alias("behind_share"))
+
+
 def report_json_agreement(spark: SparkSession, tables: str) -> DataFrame:
     """Per session: complete reports whose recovered JSON is the canonical form of their example."""
     reports = complete_reports(spark, tables).withColumn("_bytes", F.encode("example_raw", "UTF-8"))
@@ -131,6 +154,19 @@ SESSION_THROUGHPUT_SQL = _PARSED_SQL + """
 SELECT t.session_id, s.client, s.window_ms, t.reports, t.messages, t.processing_ms,
        CASE WHEN t.processing_ms > 0 THEN t.messages / (t.processing_ms / 1000.0) END AS throughput
 FROM t JOIN consumer_sessions s USING (session_id)"""
+ENGINE_COMPARISON_SQL = _PARSED_SQL + """
+, delays AS (SELECT s.*, c.message_count, c.expected_ms,
+               c.processing_ms - CASE WHEN s.client = 'dataflow' THEN c.expected_ms ELSE 0 END AS delay
+        FROM complete c JOIN (SELECT session_id, client, window_ms, score_factor FROM consumer_sessions) s USING (session_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY client, window_ms, score_factor ORDER BY delay) AS i,
+             count(*) OVER (PARTITION BY client, window_ms, score_factor) AS n FROM delays)
+SELECT client, window_ms, score_factor, count(DISTINCT session_id) AS sessions, count(*) AS reports,
+       CAST(sum(message_count) AS BIGINT) AS messages,
+       CASE WHEN sum(expected_ms) > 0 THEN sum(message_count) / (sum(expected_ms) / 1000.0) END AS messages_per_s,
+       max(delay) FILTER (WHERE i = (50 * n + 99) // 100) AS p50_delay_ms,
+       max(delay) FILTER (WHERE i = (99 * n + 99) // 100) AS p99_delay_ms,
+       count(*) FILTER (WHERE delay > expected_ms) / count(*) AS behind_share
+FROM ranked GROUP BY client, window_ms, score_factor"""
 REPORT_JSON_AGREEMENT_SQL = _PARSED_SQL.rstrip() + ",\n" + \
     verdicts_cte("SELECT session_id, recovered_json, encode(example_raw) AS value FROM complete",
                  ["session_id", "recovered_json"]) + f"""

@@ -9,9 +9,9 @@ from tidemark.config import WINDOW_MS
 from tidemark.functions.payload import is_valid
 from tidemark.functions.report_text import render_report
 from tidemark.functions.timebuckets import HOUR_MS, bucket_start_ms, epoch_ms
-from tidemark.operators.records import READ_COLUMNS, read_rows, valid_records, valid_rows
+from tidemark.operators.records import read_rows, valid_rows
 from tidemark.operators.windows import (
-    FIRST_ORDER, first_of, log_summary, offset_group, report_columns, seen_offsets, window_report as report_of)
+    FIRST_ORDER, first_of, log_summary, offset_group, report_columns, seen_offsets, seen_words, word_summary)
 from tidemark.plans.verdict_sql import bucket_sql, ms_sql, report_sql, with_verdicts
 from tidemark.sources.tables import read_log
 
@@ -52,10 +52,8 @@ def window_sliding(spark: SparkSession, tables: str, length_ms: int = HOUR_MS,
     if length_ms % slide_ms:
         raise ValueError("window length must be a multiple of the slide")
     panes_per_window = length_ms // slide_ms
-    records = valid_records(read_log(spark, tables), ["topic", "partition", "offset", "timestamp", "raw"])
-    first = F.struct(*[F.col(c) for c in FIRST_ORDER], F.col("raw"))
-    panes = (records.groupBy(bucket_start_ms(F.col("timestamp"), slide_ms).alias("pane"))
-             .agg(F.count(F.lit(1)).alias("n"), F.min(first).alias("first")))
+    panes = log_summary(read_rows(read_log(spark, tables)), slide_ms).select(
+        F.col("window_start_ms").alias("pane"), F.col("message_count").alias("n"), "first")
     shifts = F.array(*[F.lit(i * slide_ms).cast("bigint") for i in range(panes_per_window)])
     return (panes.select(F.explode(shifts).alias("shift"), "pane", "n", "first")
             .groupBy((F.col("pane") - F.col("shift")).alias("window_start_ms"))
@@ -84,8 +82,11 @@ def report_text(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS) ->
 
 def window_report_by_uid(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS) -> DataFrame:
     """Window reports per uid (compared exactly)."""
-    records = valid_records(read_log(spark, tables), READ_COLUMNS)
-    return report_of(records, window_ms, keys=["uid"])
+    columns = ["topic", "partition", "offset", "timestamp", "raw", "message", "uid"]
+    records = valid_rows(read_log(spark, tables), columns) \
+        .withColumn("window_start_ms", bucket_start_ms(F.col("timestamp"), window_ms))
+    keys = ["window_start_ms", "uid"]
+    return report_columns(word_summary(seen_words(records, keys), keys), window_ms, ["uid"])
 
 
 def window_report_by_partition(spark: SparkSession, tables: str, window_ms: int = WINDOW_MS) -> DataFrame:

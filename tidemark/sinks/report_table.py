@@ -1,12 +1,8 @@
-"""A window report table merged run by run.
-
-Each run stores, per window (and keys), its valid-record count and its first
-record together with the record's order key. The table is the merge of all
-runs: counts add up and the first record is the least by (timestamp, topic,
-partition, offset). A run is stored under its own name and replaces an earlier
-run of that name, so repeating a run leaves the table unchanged. Merging on
-read keeps a run's write independent of the table's size; a reader pays for the
-number of runs stored.
+"""Tables of distinct-message counts and first messages, merged run by run.
+
+A run stores which offsets it saw as bits: for each window (and keys), partition and 64 neighbouring offsets one long
+integer, and the first record among them. Merging takes the union of the bits and the least record. So a copy of a record
+never counts again, however late it comes and whichever run brings it, and no stream has to remember what it has seen.
 """
 
 from __future__ import annotations
@@ -15,37 +11,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import SCORE_FACTOR, WINDOW_MS
-from tidemark.functions.timebuckets import bucket_start_ms, epoch_ms
-from tidemark.operators.windows import FIRST_ORDER, report_columns
+from tidemark.functions.timebuckets import bucket_start_ms
+from tidemark.operators.windows import merge_words, report_columns, seen_words, word_summary
+from tidemark.sinks.span_table import SpanTable
+
+KEY_TYPES = {"window_start_ms": "bigint", "uid": "string"}
+FIRST = ("struct<timestamp: timestamp, topic: string, partition: int, offset: bigint, raw: string, message: bigint, "
+         "uid: string, ms: bigint>")
+
+
+class CountTable:
+    """Distinct records per ``keys`` (of ``KEY_TYPES``), and with ``first`` also the first record."""
 
-RUN = "run"
+    def __init__(self, path: str, keys: list[str], first: bool = False):
+        self.keys = keys
+        self.first = first
+        schema = ", ".join([*[f"{k} {KEY_TYPES[k]}" for k in keys], "_topic string", "_partition int", "_word bigint",
+                            "seen bigint", *[f"first {FIRST}"] * first])
+        self.runs = SpanTable(path, schema, lambda words: merge_words(words, keys))
 
+    def merge_run(self, records: DataFrame, run: int) -> None:
+        """Merge records into the table as run ``run``; a repeated run changes nothing."""
+        self.runs.store(seen_words(records, self.keys, self.first), run)
 
-def run_summary(records: DataFrame, window_ms: int = WINDOW_MS, keys: list[str] | None = None) -> DataFrame:
-    """Per window and keys of distinct valid ``records``: count and first record with its order key."""
-    keys = keys or []
-    first = F.struct(*[F.col(c) for c in FIRST_ORDER], F.col("raw"), F.col("message"), F.col("uid"),
-                     epoch_ms(F.col("timestamp")).alias("ms"))
-    return (records.withColumn("window_start_ms", bucket_start_ms(F.col("timestamp"), window_ms))
-            .groupBy("window_start_ms", *keys)
-            .agg(F.count(F.lit(1)).alias("message_count"), F.min(first).alias("first")))
+    def run(self, spark: SparkSession, run: int) -> DataFrame:
+        """What run ``run`` alone stored."""
+        return self.runs.read(spark, run, run, widest=1)
+
+    def totals(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
+        """``keys``, ``message_count`` and ``first``, for all keys or those in the table ``only``."""
+        rows = self.runs.read(spark)
+        if only is not None:
+            rows = rows.join(only.select(*self.keys).distinct(), self.keys, "left_semi")
+        return word_summary(rows, self.keys)
 
 
 class ReportTable:
+    """The window report of all records merged so far, per window of ``window_ms`` and ``keys``."""
+
     def __init__(self, path: str, window_ms: int = WINDOW_MS, keys: list[str] | None = None):
-        self.path = path
         self.window_ms = window_ms
         self.keys = keys or []
+        self.counts = CountTable(path, ["window_start_ms", *self.keys], first=True)
 
-    def merge_run(self, records: DataFrame, run: str) -> None:
-        """Store the summary of distinct valid ``records`` as run ``run``."""
-        (run_summary(records, self.window_ms, self.keys).withColumn(RUN, F.lit(run))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(self.path))
-
-    def merged(self, spark: SparkSession) -> DataFrame:
-        return (spark.read.parquet(self.path).groupBy("window_start_ms", *self.keys)
-                .agg(F.sum("message_count").alias("message_count"), F.min("first").alias("first")))
+    def merge_run(self, records: DataFrame, run: int) -> None:
+        """Merge valid ``records``, which may hold copies, as run ``run``; runs are numbered from 0 on."""
+        window = bucket_start_ms(F.col("timestamp"), self.window_ms)
+        self.counts.merge_run(records.withColumn("window_start_ms", window), run)
 
     def read(self, spark: SparkSession, factor: int = SCORE_FACTOR) -> DataFrame:
-        """The report rows of the merged table."""
-        return report_columns(self.merged(spark), self.window_ms, self.keys, factor)
+        """The report rows of the merged table; none if no valid record was merged."""
+        return report_columns(self.counts.totals(spark), self.window_ms, self.keys, factor)

@@ -11,17 +11,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidemark.config import TRIGGER_MS, WINDOW_MS, job_dir
 from tidemark.functions.payload import is_valid, keep_valid, with_payload
 from tidemark.functions.report_text import render_report
-from tidemark.functions.timebuckets import bucket_start_ms
+from tidemark.functions.timebuckets import DAY_MS, bucket_start_ms
 from tidemark.operators.commits import COMMIT_ORDER, POSITION_KEY
 from tidemark.operators.records import READ_COLUMNS
 from tidemark.operators.windows import FIRST_ORDER, first_of, report_columns, window_summary
 from tidemark.plans.ingest import summarise_ingest
 from tidemark.plans.messages import enrich
 from tidemark.plans.verdict_sql import report_sql, with_verdicts
-from tidemark.schemas import ENVELOPE_COLUMNS, RECORD_KEY
-from tidemark.sinks.keyed_table import BATCH, KeyedTable, write_batch
-from tidemark.sinks.report_table import ReportTable
-from tidemark.sources.log_stream import stream_log, stream_table
+from tidemark.schemas import ENVELOPE, ENVELOPE_COLUMNS, OFFSET_COMMITS, RECORD_KEY
+from tidemark.sinks.keyed_table import write_batch
+from tidemark.sinks.report_table import CountTable, ReportTable
+from tidemark.sinks.span_table import SpanTable
+from tidemark.sources.log_stream import stream_folder, stream_log, stream_table
+from tidemark.sources.tables import read_log
 from tidemark.streaming.dedupe import drop_redelivered
 from tidemark.streaming.runner import paths, run_available, run_until_stopped
 
@@ -39,28 +41,22 @@ def distinct_stream(stream: DataFrame) -> DataFrame:
     return with_payload(drop_redelivered(stream.select(*ENVELOPE_COLUMNS)))
 
 
-def _upsert_each_batch(table: KeyedTable):
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
-    return store
-
-
-def batch_run(batch_id: int) -> str:
-    """Name under which a micro-batch stores its share of a merged table."""
-    return f"batch-{batch_id:012d}"
+def read_stream(stream: DataFrame) -> DataFrame:
+    """Records of a log stream with their verdict, copies included, for tables that don't count a copy again."""
+    return with_payload(stream.select(*ENVELOPE_COLUMNS))
 
 
 def report_writer(stream: DataFrame, table: ReportTable) -> DataStreamWriter:
     """Keep a window report table up to date from a log stream.
 
-    Each micro-batch merges the windows its new records touch into the table;
-    late records still update their window. Nothing is held in streaming state
-    but the seen-offset bitmaps.
+    Each micro-batch merges the windows that its records touch into the table;
+    late records still update their window. The table tells copies by the
+    offsets it has seen, so nothing is held in streaming state.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge_run(keep_valid(batch.select(*READ_COLUMNS)).drop("reason"), batch_run(batch_id))
+        table.merge_run(keep_valid(batch.select(*READ_COLUMNS)), batch_id)
 
-    return distinct_stream(stream).writeStream.foreachBatch(merge)
+    return read_stream(stream).writeStream.foreachBatch(merge)
 
 
 def stream_report(stream: DataFrame, table_path: str, checkpoint: str, window_ms: int = WINDOW_MS,
@@ -149,27 +145,22 @@ def stream_quarantine(spark: SparkSession, tables: str, work: str | None = None)
 
 
 def stream_uid_counts(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
-    """Running valid-message totals per uid, upserted into a table as the log streams in.
-
-    Each micro-batch adds its counts to the stored totals of the uids it saw
-    and upserts the new totals. A retried batch recomputes from the totals
-    stored by earlier batches, so it never adds its counts twice.
-    """
+    """Running valid-message totals per uid, kept in a table as the log streams in."""
     checkpoint, out = paths(work or job_dir(spark, "stream_uid_counts"))
-    table = KeyedTable(out, ["uid"])
+    table = CountTable(out, ["uid"])
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        counts = keep_valid(batch.select("uid", "reason")).groupBy("uid").agg(F.count(F.lit(1)).alias("n"))
-        before = table.read(spark, before_batch=batch_id)
-        if before is None:
-            totals = counts.select("uid", F.col("n").alias("messages"))
-        else:
-            totals = (counts.join(before, "uid", "left")
-                      .select("uid", (F.coalesce("messages", F.lit(0)) + F.col("n")).alias("messages")))
-        table.upsert(totals, batch_id)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge_run(keep_valid(batch.select("uid", *RECORD_KEY, "reason")), batch_id)
 
-    run_available(distinct_stream(stream_log(spark, tables)).writeStream.foreachBatch(upsert), checkpoint)
-    return table.read(spark)
+    run_available(read_stream(stream_log(spark, tables)).writeStream.foreachBatch(merge), checkpoint)
+    return table.totals(spark).withColumnRenamed("message_count", "messages")
+
+
+def latest_rows(path: str, keys: dict[str, str], values: dict[str, str]) -> SpanTable:
+    """A table that keeps, per ``keys``, the row that is greatest by ``values``, in their order; both by name and type."""
+    latest = F.max(F.struct(*values)).alias("_row")
+    return SpanTable(path, ", ".join(f"{k} {v}" for k, v in {**keys, **values}.items()),
+                     lambda rows: rows.groupBy(*keys).agg(latest).select(*keys, "_row.*"))
 
 
 def stream_commit_positions(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
@@ -179,53 +170,47 @@ def stream_commit_positions(spark: SparkSession, tables: str, work: str | None =
     session_id), so an older commit arriving later never replaces a newer one.
     """
     checkpoint, out = paths(work or job_dir(spark, "stream_commit_positions"))
+    kinds = {f.name: f.dataType.simpleString() for f in OFFSET_COMMITS}
+    table = latest_rows(out, {c: kinds[c] for c in POSITION_KEY}, {c: kinds[c] for c in COMMIT_ORDER})
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.store(table.merge(batch.select(*POSITION_KEY, *COMMIT_ORDER)), batch_id)
+
     commits = stream_table(spark, tables, "offset_commits").where(F.col("committed_offset") != -1)
-    latest = (commits.groupBy(*POSITION_KEY).agg(F.max(F.struct(*[F.col(c) for c in COMMIT_ORDER])).alias("c"))
-              .select(*POSITION_KEY, "c.committed_offset", "c.committed_at", "c.session_id"))
-    table = KeyedTable(out, POSITION_KEY, COMMIT_ORDER)
-    run_available(latest.writeStream.outputMode("update").foreachBatch(_upsert_each_batch(table)), checkpoint)
-    return table.read(spark)
+    run_available(commits.writeStream.foreachBatch(upsert), checkpoint)
+    return table.read(spark).select(*POSITION_KEY, "committed_offset", "committed_at", "session_id")
 
 
 class WindowCountStore:
     """User code for :func:`sink_callback`: stores each batch's changed windows under its batch id."""
 
     def __init__(self, path: str):
-        self.table = KeyedTable(path, ["window_start_ms"])
+        self.table = latest_rows(path, {"window_start_ms": "bigint"}, {"batch_id": "bigint", "message_count": "bigint"})
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id)
+        self.table.store(batch.select("window_start_ms", F.lit(batch_id).cast("bigint").alias("batch_id"), "message_count"), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.table.read(spark, keep_batch=True)
+        return self.table.read(spark)
 
 
 def stream_window_counts(stream: DataFrame, callback, checkpoint: str, counts_path: str,
                          window_ms: int = WINDOW_MS):
     """Hand each micro-batch's changed windows (start, total valid-message count) and batch id to ``callback``.
 
-    The batch's own counts are stored first under its id, then the totals of
+    The batch's records are merged into a table first, then the totals of
     the windows it touched are read back and handed over, so a retried batch
     hands the same rows again.
     """
-    counts = KeyedTable(counts_path, ["window_start_ms"])
+    counts = CountTable(counts_path, ["window_start_ms"])
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        mine = (keep_valid(batch.select("timestamp", "reason"))
-                .groupBy(bucket_start_ms(F.col("timestamp"), window_ms).alias("window_start_ms"))
-                .agg(F.count(F.lit(1)).alias("n")))
-        counts.upsert(mine, batch_id)
-        stored = spark_of(batch).read.schema(f"window_start_ms bigint, n bigint, {BATCH} bigint").parquet(counts_path).where(F.col(BATCH) <= batch_id)
-        touched = stored.where(F.col(BATCH) == batch_id).select("window_start_ms")
-        totals = (stored.join(touched, "window_start_ms", "left_semi").groupBy("window_start_ms")
-                  .agg(F.sum("n").cast("bigint").alias("message_count")))
-        callback(totals, batch_id)
-
-    return run_available(distinct_stream(stream).writeStream.foreachBatch(deliver), checkpoint)
+        records = keep_valid(batch.select("timestamp", *RECORD_KEY, "reason")) \
+            .withColumn("window_start_ms", bucket_start_ms(F.col("timestamp"), window_ms))
+        counts.merge_run(records, batch_id)
+        callback(counts.totals(batch.sparkSession, only=counts.run(batch.sparkSession, batch_id)), batch_id)
 
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+    return run_available(read_stream(stream).writeStream.foreachBatch(deliver), checkpoint)
 
 
 def sink_callback(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
@@ -250,26 +235,47 @@ def backlog_window_report(spark: SparkSession, tables: str, window_ms: int = WIN
     """Replay the log from its oldest record into a window report table and a quarantine table.
 
     Each micro-batch quarantines its invalid records with their reason and
-    merges the window summary of its valid ones into the report table under its
+    merges its valid ones into the report table under its
     batch id. A batch retried after a failure replaces its own writes; a restart
-    on the same ``work`` folder continues from the checkpoint.
+    on the same ``work`` folder continues from the checkpoint. Both tables
+    take a copy of a record for the record itself.
     """
     work = work or job_dir(spark, "backlog_window_report")
-    checkpoint = os.path.join(work, "checkpoint")
-    quarantine_path = os.path.join(work, "quarantine")
-    report = ReportTable(os.path.join(work, "report"), window_ms)
+    report, quarantine = ReportTable(os.path.join(work, "report"), window_ms), quarantine_table(os.path.join(work, "quarantine"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(batch.where(F.col("reason").isNotNull()).select(*ENVELOPE_COLUMNS, "reason"),
-                    quarantine_path, batch_id)
-        report.merge_run(keep_valid(batch.select(*READ_COLUMNS)).drop("reason"), batch_run(batch_id))
+        invalid = batch.where(F.col("reason").isNotNull()).select(*ENVELOPE_COLUMNS, "reason")
+        quarantine.store(quarantine.merge(invalid), batch_id)
+        report.merge_run(keep_valid(batch.select(*READ_COLUMNS)), batch_id)
         batch.unpersist()
 
-    run_available(distinct_stream(stream_log(spark, tables)).writeStream.foreachBatch(publish), checkpoint)
+    run_available(read_stream(stream_log(spark, tables)).writeStream.foreachBatch(publish), os.path.join(work, "checkpoint"))
     return report.read(spark)
 
 
+def quarantine_table(path: str) -> SpanTable:
+    """Invalid records with their reason, each once."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ENVELOPE)
+    return SpanTable(path, columns + ", reason string", lambda rows: rows.distinct())
+
+
+def long_running_report(spark: SparkSession, tables: str, triggers: int = 20, work: str | None = None) -> DataFrame:
+    """Per UTC day: windows with a valid message, their messages, and the most in one window.
+
+    The log is dealt into one file per trigger and streamed into a window report
+    table, which is compacted on the way; the days are summed up from the table.
+    """
+    work = work or job_dir(spark, "long_running_report")
+    checkpoint, out = paths(work)
+    log = os.path.join(work, "log")
+    read_log(spark, tables).repartition(triggers).write.mode("ignore").parquet(log)
+    report = stream_report(stream_folder(spark, log, max_files_per_trigger=1), out, checkpoint).read(spark)
+    return (report.groupBy((F.col("window_start_ms") - F.pmod("window_start_ms", F.lit(DAY_MS))).alias("day_start_ms"))
+            .agg(F.count(F.lit(1)).alias("windows"), F.sum("message_count").alias("message_count"),
+                 F.max("message_count").alias("busiest_count")))
+
+
 # Reference statements in DuckDB SQL over the tables, for tests: a stream's
 # final result equals the batch answer over the whole input.
 STREAM_WINDOW_REPORT_SQL = with_verdicts(report_sql())
@@ -278,6 +284,10 @@ BACKLOG_WINDOW_REPORT_SQL = STREAM_WINDOW_REPORT_SQL
 STREAM_DEDUPE_REDELIVERED_SQL = 'SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM log_records'
 STREAM_QUARANTINE_SQL = with_verdicts("SELECT topic, reason, count(*) AS records FROM verdicts GROUP BY ALL")
 STREAM_UID_COUNTS_SQL = with_verdicts("SELECT uid, count(*) AS messages FROM verdicts WHERE reason IS NULL GROUP BY uid")
+LONG_RUNNING_REPORT_SQL = f"""
+SELECT CAST(floor(window_start_ms / 86400000) AS BIGINT) * 86400000 AS day_start_ms, count(*) AS windows,
+       CAST(sum(message_count) AS BIGINT) AS message_count, max(message_count) AS busiest_count
+FROM ({STREAM_WINDOW_REPORT_SQL}) GROUP BY ALL"""
 STREAM_COMMIT_POSITIONS_SQL = """
 WITH c AS (SELECT DISTINCT group_id, topic, "partition", committed_offset, committed_at, session_id
            FROM offset_commits WHERE committed_offset <> -1)
