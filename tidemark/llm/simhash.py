@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import reuse
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import read_table, stored
+from tidemark.llm.tables import join_spread, read_table, stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -169,7 +169,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
         raise ValueError("max_bits must be 0, 2 or 4")
     spark = docs.sparkSession
     prints = reuse(spark, fingerprints(docs, shingle_words))
-    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("least"))
+    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("least"), F.count("*").alias("held"))
 
     def mask(positions):
         value = sum(0xFF << (8 * p) for p in positions)
@@ -184,13 +184,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     if not crowded.isEmpty():
         links = links.union(_dense_links(crowded, max_bits))
     groups = connected_components(links).withColumnRenamed("node", "bits")
-    named = groups.join(distinct, "bits")
-    named = named.join(named.groupBy("component").agg(F.min("least").alias("component_id")), "component") \
-        .select("bits", "component_id")
-    named = stored(spark, named, "simhash_groups")
-    return (prints.join(distinct, "bits").join(named, "bits", "left")
-            .select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
-                    F.coalesce("component_id", "least").alias("component_id")))
+    named = stored(spark, groups.join(distinct.drop("held"), "bits"), "simhash_members")
+    least = named.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("held"))
+    named = join_spread(named.select("bits", "component"), least, "component", "bits").select("bits", "component_id")
+    groups = distinct.join(named, "bits", "left").select("bits", "held", F.coalesce("component_id", "least").alias("component_id"))
+    return join_spread(prints, stored(spark, groups, "simhash_groups"), "bits", "doc_id") \
+        .select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
