@@ -46,13 +46,16 @@ def rate_anomaly_minutes(spark: SparkSession, tables: str, history: int = 60, th
 
 def approx_interarrival_quantiles(spark: SparkSession, tables: str, accuracy: int = 10_000,
                                   block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Per topic partition: number of arrival gaps by offset order, and their approximate median and 99th percentile."""
-    records = read_log(spark, tables).select(*KEY, "timestamp").distinct()
-    paired = with_previous(records, ["topic", "partition"], ["offset"], F.unix_micros("timestamp"), "prev_us",
-                           offset_block("offset", block_size))
-    gap_ms = F.floor((F.unix_micros("timestamp") - F.col("prev_us")) / F.lit(1000)).cast("bigint")
+    """Per topic partition: number of arrival gaps by offset order, and their approximate median and 99th percentile.
+
+    Copies stay in until each row has met its predecessor; a copy is told by its equal offset.
+    """
+    records = read_log(spark, tables).select(*KEY, "timestamp")
+    arrival = F.struct("offset", F.unix_micros("timestamp").alias("us"))
+    paired = with_previous(records, ["topic", "partition"], ["offset"], arrival, "prev", offset_block("offset", block_size))
+    gap_ms = F.floor((F.unix_micros("timestamp") - F.col("prev.us")) / F.lit(1000)).cast("bigint")
     q = F.percentile_approx("gap_ms", [0.5, 0.99], accuracy)
-    return (paired.where(F.col("prev_us").isNotNull()).withColumn("gap_ms", gap_ms)
+    return (paired.where(F.col("prev.offset") < F.col("offset")).withColumn("gap_ms", gap_ms)
             .groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("gaps"), q.alias("q"))
             .select("topic", "partition", "gaps", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p99_ms")))
 

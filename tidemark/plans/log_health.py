@@ -193,8 +193,11 @@ FROM verdicts WHERE reason IS NULL AND message IS NOT NULL GROUP BY ALL HAVING c
 
 
 def offset_holes(spark: SparkSession, tables: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Each run of offsets missing between a partition's first and last record, with its length."""
-    records = read_log(spark, tables).select("topic", "partition", "offset").distinct()
+    """Each run of offsets missing between a partition's first and last record, with its length.
+
+    Copies stay in: one follows its record without a hole.
+    """
+    records = read_log(spark, tables).select("topic", "partition", "offset")
     paired = with_previous(records, ["topic", "partition"], ["offset"], F.col("offset"), "prev",
                            offset_block("offset", block_size))
     return (paired.where(F.col("offset") - F.col("prev") > 1)
