@@ -26,8 +26,8 @@ PAGES_PER_FILE = 4096
 LEVELS = ("file_group", "file", "span", "range", "offset")
 
 
-def archive_pages(pages: DataFrame) -> DataFrame:
-    """Web pages (page_id, url, html) as WARC records: ``file``, ``offset`` and the ``record``'s bytes.
+def page_records(pages: DataFrame) -> DataFrame:
+    """Web pages (page_id, url, html) as WARC records: page_id, ``file`` and the ``record``'s bytes.
 
     A file holds the pages of ``PAGES_PER_FILE`` consecutive ids in order, one record after another.
     """
@@ -37,20 +37,33 @@ def archive_pages(pages: DataFrame) -> DataFrame:
         F.lit(">\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("about:blank")),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(html).cast("string"),
         F.lit("\r\n\r\n"), html, F.lit("\r\n\r\n")).cast("binary")
-    earlier = Window.partitionBy("file").orderBy("page_id", "record").rowsBetween(Window.unboundedPreceding, -1)
-    return pages.select("page_id", F.floor(F.col("page_id") / PAGES_PER_FILE).alias("file"), record.alias("record")) \
-        .select(F.format_string("pages-%08d.warc", "file").alias("file"), "page_id",
-                F.coalesce(F.sum(F.octet_length("record")).over(earlier), F.lit(0)).cast("long").alias("offset"), "record")
+    file = F.format_string("pages-%08d.warc", F.floor(F.col("page_id") / PAGES_PER_FILE))
+    return pages.select("page_id", file.alias("file"), record.alias("record"))
+
+
+def hashed(records: DataFrame) -> DataFrame:
+    """``records`` with the ``hash`` and the ``size`` of each in place of its bytes."""
+    record = F.coalesce(F.col("record"), F.lit(b""))
+    return records.withColumns({"hash": F.sha2(record, 256), "size": F.octet_length(record).cast("long")}).drop("record")
+
+
+def placed(records: DataFrame) -> DataFrame:
+    """:func:`hashed` records of pages with the ``offset`` at which each starts in its file.
+
+    Stored once, so that each page is hashed once however many steps follow; its text is never shuffled.
+    """
+    rows = stored(records.sparkSession, records, "fixity_hashes")
+    earlier = Window.partitionBy("file").orderBy("page_id", "hash").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("offset", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
 
 
 def merkle_tree(records: DataFrame) -> dict[str, DataFrame]:
-    """The nodes of each level with their ``hash``, stored, for records (file, offset, record)."""
+    """The nodes of each level with their ``hash``, stored, for records (file, offset, hash)."""
     spark = records.sparkSession
     keyed = records.select(
         F.pmod(F.xxhash64("file"), F.lit(FILE_GROUPS)).alias("file_group"), "file",
         F.floor(F.col("offset") / (RANGE_BYTES * SPAN_RANGES)).alias("span"),
-        F.floor(F.col("offset") / RANGE_BYTES).alias("range"), "offset",
-        F.sha2(F.coalesce(F.col("record"), F.lit(b"")), 256).alias("hash"))
+        F.floor(F.col("offset") / RANGE_BYTES).alias("range"), "offset", "hash")
     tree = {"offset": stored(spark, keyed.groupBy(*LEVELS).agg(F.concat_ws(" ", F.sort_array(F.collect_list("hash"))).alias("hash")),
                              "fixity_records")}
     for i in range(len(LEVELS) - 1, 0, -1):
@@ -86,5 +99,5 @@ def compare(ours: dict[str, DataFrame], theirs: dict[str, DataFrame]) -> DataFra
 
 
 def audit(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """Compare two replicas of an archive, given as their records (file, offset, record)."""
+    """Compare two replicas of an archive, given as their :func:`hashed` records (file, offset, hash)."""
     return compare(merkle_tree(ours), merkle_tree(theirs))
