@@ -78,3 +78,12 @@ def test_components_of_a_chain(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (101, 101), (101, 100)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.component for r in found} == {i: 0 for i in range(61)} | {100: 100, 101: 100}
+
+
+def test_components_with_crowded_nodes(spark):
+    # Two stars, whose centres are their smallest and their largest node, and a link between two of their points.
+    links = [(0, i) for i in range(1, 3000)] + [(9999, i) for i in range(5000, 8000)] + [(20_000, 20_001)]
+    for bridge in ([], [(2999, 7999)]):
+        found = connected_components(spark.createDataFrame(links + bridge, "a long, b long"), crowd=100).collect()
+        expected = {i: 0 for i in range(3000)} | {i: 0 if bridge else 5000 for i in [*range(5000, 8000), 9999]} | {20_000: 20_000, 20_001: 20_000}
+        assert len(found) == len(expected) and {r.node: r.component for r in found} == expected
