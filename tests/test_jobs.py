@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import duck_rows
+from tidemark.config import LOG_SPLIT_BYTES
 from tidemark.plans import anomalies, ingest, log_health, messages
 from tidemark.plans.verdict_sql import with_verdicts
+from tidemark.sources.tables import read_log
 
 
 def test_strict_job_names_the_least_invalid_record(spark, sf0001):
@@ -92,3 +94,14 @@ def test_strict_job_returns_enriched_rows_for_a_clean_log(spark, work):
     rows = messages.validate_strict(spark, clean)
     assert rows.count() == 50
     assert sorted(rows.columns) == sorted(["topic", "partition", "offset", "raw", "msg", "seen_at", "score"])
+
+
+def test_a_log_is_read_in_small_splits(spark, sf0001):
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for set_before, expected in (("128m", LOG_SPLIT_BYTES), ("1m", 1 << 20)):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", set_before)
+            read_log(spark, sf0001)
+            assert spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
