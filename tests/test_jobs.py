@@ -9,6 +9,7 @@ from tests.oracle import duck_rows
 from tidemark.config import LOG_SPLIT_BYTES
 from tidemark.plans import anomalies, ingest, log_health, messages
 from tidemark.plans.verdict_sql import with_verdicts
+from tidemark.sources.log_stream import stream_log
 from tidemark.sources.tables import read_log
 
 
@@ -99,9 +100,10 @@ def test_strict_job_returns_enriched_rows_for_a_clean_log(spark, work):
 def test_a_log_is_read_in_small_splits(spark, sf0001):
     default = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
-        for set_before, expected in (("128m", LOG_SPLIT_BYTES), ("1m", 1 << 20)):
+        for read, set_before, expected in ((read_log, "128m", LOG_SPLIT_BYTES), (read_log, "1m", 1 << 20),
+                                           (stream_log, "128m", LOG_SPLIT_BYTES)):
             spark.conf.set("spark.sql.files.maxPartitionBytes", set_before)
-            read_log(spark, sf0001)
+            read(spark, sf0001)
             assert spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() == expected
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", default)
