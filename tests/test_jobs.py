@@ -1,6 +1,7 @@
 """Job behaviour beyond the answer: strict failure, idempotent rewrites, resumed reads, repeated runs."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tidemark.plans import anomalies, ingest, log_health, messages
 from tidemark.plans.verdict_sql import with_verdicts
 from tidemark.sources.log_stream import stream_log
 from tidemark.sources.tables import read_log
+from tidemark.streaming import jobs
 
 
 def test_strict_job_names_the_least_invalid_record(spark, sf0001):
@@ -97,6 +99,13 @@ def test_strict_job_returns_enriched_rows_for_a_clean_log(spark, work):
     assert sorted(rows.columns) == sorted(["topic", "partition", "offset", "raw", "msg", "seen_at", "score"])
 
 
+def test_every_trigger_of_a_long_run_is_read_by_several_tasks(spark, sf0001, work):
+    jobs.long_running_report(spark, sf0001, triggers=2, work=work).collect()
+    slots = spark.sparkContext.defaultParallelism
+    assert len(list(Path(work, "log").glob("*.parquet"))) == 2 * slots
+    assert len(list(Path(work, "out").glob("runs=*"))) == 2
+
+
 def test_a_log_is_read_in_small_splits(spark, sf0001):
     default = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:

@@ -263,14 +263,15 @@ def quarantine_table(path: str) -> SpanTable:
 def long_running_report(spark: SparkSession, tables: str, triggers: int = 20, work: str | None = None) -> DataFrame:
     """Per UTC day: windows with a valid message, their messages, and the most in one window.
 
-    The log is dealt into one file per trigger and streamed into a window report
+    The log is dealt into files, one per task slot for each trigger, and streamed into a window report
     table, which is compacted on the way; the days are summed up from the table.
     """
     work = work or job_dir(spark, "long_running_report")
     checkpoint, out = paths(work)
     log = os.path.join(work, "log")
-    read_log(spark, tables).repartition(triggers).write.mode("ignore").parquet(log)
-    report = stream_report(stream_folder(spark, log, max_files_per_trigger=1), out, checkpoint).read(spark)
+    slots = spark.sparkContext.defaultParallelism
+    read_log(spark, tables).repartition(triggers * slots).write.mode("ignore").parquet(log)
+    report = stream_report(stream_folder(spark, log, max_files_per_trigger=slots), out, checkpoint).read(spark)
     return (report.groupBy((F.col("window_start_ms") - F.pmod("window_start_ms", F.lit(DAY_MS))).alias("day_start_ms"))
             .agg(F.count(F.lit(1)).alias("windows"), F.sum("message_count").alias("message_count"),
                  F.max("message_count").alias("busiest_count")))
