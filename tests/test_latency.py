@@ -28,3 +28,12 @@ def test_ranges_that_overlap_or_touch_become_one(spark):
 
 def test_latency_independent_of_block_size(spark, sf0001):
     assert_same_rows(latency.end_to_end_latency(spark, sf0001, block_size=64), sf0001, latency.END_TO_END_LATENCY_SQL)
+
+
+def test_only_values_near_a_wanted_rank_are_shuffled(spark):
+    rows = spark.range(1000).selectExpr("id % 2 AS k", "id * 1000 AS v")
+    found = ranks.exact_percentiles(rows, ["k"], "v", {"p50": 50, "top": 100}, "n")
+    assert sorted(map(tuple, found.select("k", "n", "p50", "top").collect())) == [(0, 500, 498_000, 998_000), (1, 500, 499_000, 999_000)]
+    exchanges = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines()
+                 if "Exchange hashpartitioning" in line and "_value" in line]
+    assert len(exchanges) == 1 and "name" in exchanges[0]
