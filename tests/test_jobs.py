@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import duck_rows
-from tidemark.config import LOG_SPLIT_BYTES
+from tidemark.config import LOG_SHUFFLE_BYTES, LOG_SPLIT_BYTES
 from tidemark.plans import anomalies, ingest, log_health, messages
 from tidemark.plans.verdict_sql import with_verdicts
 from tidemark.sources.log_stream import stream_log
@@ -116,3 +116,16 @@ def test_a_log_is_read_in_small_splits(spark, sf0001):
             assert spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() == expected
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+
+
+def test_shuffled_log_rows_are_read_in_small_parts(spark, sf0001):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    default = spark.conf.get(key)
+    try:
+        for read in (read_log, stream_log):
+            for set_before, expected in (("64MB", str(LOG_SHUFFLE_BYTES)), ("1m", "1m")):
+                spark.conf.set(key, set_before)
+                read(spark, sf0001)
+                assert spark.conf.get(key) == expected
+    finally:
+        spark.conf.set(key, default)
