@@ -63,3 +63,23 @@ def test_words_encoded_apart_equal_whole_texts():
     texts = words + [" ".join(words[i::50]) for i in range(50)]
     for text, found in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(found, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_words_are_learnt_once_whatever_their_case_and_marks():
+    """A word's letters go through the quick path, which marks of any number and kind after them don't change."""
+    encoder = tf.WordEncoder(VOCABULARY)
+    texts = ["Haus HAUS. haus,### Été&&& AB'S ab's. x'&& 3.** a1!!", "H̱ ẖ", "A<|ENDOFTEXT|> b<|endoftext|>", "S| N|> <|x"]
+    for text, found in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(found, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+    slow = []
+
+    class Watched:
+        def encode(self, words, **options):
+            slow.extend(words)
+            return plain.encode(words, **options)
+
+    encoder.known.clear()
+    plain, encoder.tokenizer = encoder.tokenizer, Watched()
+    encoder.encode(["Haus HAUS. haus,### Été&&&"])
+    assert sorted(slow) == ["&&&", ",###", "."]
+    assert b"haus" in encoder.known and b"Haus" not in encoder.known

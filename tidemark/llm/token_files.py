@@ -42,7 +42,8 @@ CHUNK_CHARS = 1 << 21
 # Words whose ids a worker process keeps; beyond it the process starts anew.
 KNOWN_WORDS = 600_000
 LEARNT_AT_ONCE = 10_000
-MARKS = frozenset((b".", b",", b":", b";", b"!", b"?"))
+# ASCII characters that are neither letters, digits nor white space.
+MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 # Latin and Cyrillic letters that are composed and whose lower case is one letter too, unlike that of U+0130.
 PLAIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f\u0400-\u0481\u048a-\u052f]+")
 # The characters by which the tokenizer names bytes: printable ones stand for themselves, the others count up from 256.
@@ -56,13 +57,22 @@ SCHEMA = ("doc_id long, segment int, before long, n_tokens long, bases binary, w
           "packed binary, exception_at binary, exception_ids binary")
 
 
+def _lowered(text: bytes) -> bytes:
+    """``text`` with A-Z in lower case, or unchanged if that could alter its ids.
+
+    The tokenizer composes letters before it lower-cases them, and looks for special tokens such as ``<|endoftext|>``
+    before both. The lead bytes CC and CD are those of the combining marks that compose with A-Z.
+    """
+    return text if b"\xcc" in text or b"\xcd" in text or b"<|" in text else text.lower()
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, so that a word's ids don't depend on its neighbours.
 
     Each distinct word then passes through the tokenizer once; the ids of a text are those of its words in order. The
     tokenizer splits a word into runs of letters and of other characters, and works on a lower-case text with a character
     for each byte. Words of ``PLAIN`` letters are one run each, so thousands of them are brought into that form at once
-    and pass without its slow preparation.
+    and pass without its slow preparation. ASCII marks after them are a run of their own.
     """
 
     def __init__(self, path: str, known_words: int = KNOWN_WORDS):
@@ -84,19 +94,21 @@ class WordEncoder:
 
     def _learn(self, words: set[bytes]) -> None:
         # Of bytes, only ASCII letters count as alphabetic, which spares most words the pattern.
-        plain, marked, other = {w for w in words if w.isalpha()}, [], []
+        plain, marked, bodies, other = {w for w in words if w.isalpha()}, [], [], []
         for word in words.difference(plain):
-            body = word[:-1] if word[-1:] in MARKS else word
+            body = word.rstrip(MARKS)
             if not body.isalpha() and (body.isascii() or not PLAIN.fullmatch(body.decode("utf-8"))):
                 other.append(word)
-            elif body is word:
+            elif body == word:
                 plain.add(word)
             else:
                 marked.append(word)
-        # Letters and one mark after them are two runs, so such words are put together from these.
-        plain.update({w[:-1] for w in marked}.difference(self.known))
+                bodies.append(body)
+        # Letters and the marks after them are two runs, so such words are put together from these.
+        marks = [word[len(body):] for word, body in zip(marked, bodies)]
+        plain.update(set(bodies).difference(self.known))
         plain = list(plain)
-        other += {w[-1:] for w in marked}.difference(self.known, other)
+        other += set(marks).difference(self.known, other)
         for i in range(0, len(plain), LEARNT_AT_ONCE):
             part = plain[i:i + LEARNT_AT_ONCE]
             # Each run ends in an id that is marked as a word's end.
@@ -107,12 +119,12 @@ class WordEncoder:
             part = other[i:i + LEARNT_AT_ONCE]
             found = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
             self._keep(part, found.ids, np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part)), "right"))
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+        for word, body, mark in zip(marked, bodies, marks):
+            self.known[word] = self.known[body] + self.known[mark]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        texts = [(t or "").encode("utf-8", "replace").split() for t in texts]
+        texts = [_lowered((t or "").encode("utf-8", "replace")).split() for t in texts]
         words = set().union(*texts)
         if len(self.known) + len(words) > self.known_words:
             self.known.clear()
